@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INDEX_DIM = 128
+from vitrine.functions.vectors import INDEX_DIM, vector_status
 
 # Write rules of the collection, in checking order, with their messages.
 REQUIRED_FIELDS = ["product_id", "product_sku", "product_name", "product_properties",
@@ -55,19 +55,6 @@ def sku_document_mismatch(vectors: DataFrame) -> DataFrame:
             .where(~F.col("doc_sku").eqNullSafe(F.col("product_sku"))))
 
 
-def vector_status(vec: Column, dim: int = INDEX_DIM) -> Column:
-    """Whether the vector index can use a vector, else the first reason it cannot."""
-    return (F.when(vec.isNull(), F.lit("missing"))
-            .when(F.exists(vec, lambda x: x.isNull()), F.lit("null element"))
-            .when(F.size(vec) != dim, F.lit("wrong length"))
-            .when(F.forall(vec, lambda x: x == 0), F.lit("zero"))
-            .otherwise(F.lit("valid")))
-
-
-def is_valid_vector(vec: Column, dim: int = INDEX_DIM) -> Column:
-    return vector_status(vec, dim) == "valid"
-
-
 def vector_validity_counts(vectors: DataFrame, dim: int = INDEX_DIM) -> DataFrame:
     """Rows and deleted rows per vector status."""
     return (vectors.groupBy(vector_status(F.col("product_embeddings"), dim).alias("status"))
