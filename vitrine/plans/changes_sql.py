@@ -157,3 +157,33 @@ runs AS (
   FROM msgs)
 SELECT topic, "partition", "offset", key, op, source_file, source_pos FROM runs
 WHERE prior > {'f': source_file, 'p': source_pos, 'r': source_row}"""
+
+CHANGE_COUNTS_BY_WINDOW = "WITH " + PARSED + """,
+events AS (
+  SELECT source_file, source_pos, source_row, any_value(source_table) AS source_table,
+         any_value(op) AS op, any_value(source_ts_ms) AS source_ts_ms
+  FROM fields
+  WHERE j IS NOT NULL AND op IS NOT NULL AND source_file IS NOT NULL AND source_pos IS NOT NULL
+    AND source_ts_ms IS NOT NULL
+  GROUP BY source_file, source_pos, source_row)
+SELECT source_table, op, epoch_ms(CAST(floor(source_ts_ms / 300000) * 300000 AS BIGINT)) AS window_start,
+       count(*) AS changes
+FROM events GROUP BY ALL"""
+
+REPLICATE_CHANGE_LOG = "WITH " + PARSED + """,
+keys AS (SELECT * FROM (VALUES
+  ('catalog_product_entity', 'entity_id'), ('catalog_product_entity_varchar', 'value_id'),
+  ('catalog_product_entity_text', 'value_id'), ('catalog_product_entity_int', 'value_id'),
+  ('catalog_product_entity_decimal', 'value_id'), ('catalog_product_entity_datetime', 'value_id'),
+  ('catalog_category_product', 'entity_id'), ('rating_option_vote', 'vote_id'),
+  ('eav_attribute_option_value', 'value_id'), ('catalog_products_mview', 'product_id')) t(tbl, col)),
+ev AS (
+  SELECT replace(g.topic, '.', '_') AS target, g.*,
+         TRY_CAST(json_extract_string(CASE WHEN g.op = 'd' THEN g.before_row ELSE g.after_row END,
+                                      '$.' || k.col) AS BIGINT) AS pk
+  FROM good g JOIN keys k ON regexp_extract(g.topic, '[^.]*$') = k.tbl),
+win AS (
+  SELECT * FROM ev WHERE pk IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY target, pk ORDER BY source_file DESC, source_pos DESC,
+                                           source_row DESC, "partition" DESC, "offset" DESC) = 1)
+SELECT target, pk, after_row AS row, source_file, source_pos, source_row FROM win WHERE op <> 'd'"""

@@ -61,6 +61,18 @@ def latest_version(spark: SparkSession, table_path: str) -> int | None:
     return done[-1] if done else None
 
 
+def read_version_before(spark: SparkSession, table_path: str, version: int,
+                        schema: str | None = None, fmt: str = "parquet") -> DataFrame | None:
+    """The newest complete version numbered below ``version`` (the state a retried batch starts from)."""
+    done = [v for v, ok in _versions(spark, table_path) if ok and v < version]
+    if not done:
+        return None
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{table_path.rstrip('/')}/v={done[-1]}")
+
+
 def read_latest(spark: SparkSession, table_path: str, schema: str | None = None,
                 fmt: str = "parquet") -> DataFrame | None:
     """The newest complete version, or None when the table has none (first run)."""
@@ -73,6 +85,18 @@ def read_latest(spark: SparkSession, table_path: str, schema: str | None = None,
     return reader.load(f"{table_path.rstrip('/')}/v={version}")
 
 
+def next_version_path(spark: SparkSession, table_path: str) -> str:
+    """Folder of the next free version number of a table."""
+    existing = _versions(spark, table_path)
+    return f"{table_path.rstrip('/')}/v={(existing[-1][0] + 1) if existing else 0}"
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Create the ``_SUCCESS`` marker of a version written by something other than a DataFrame."""
+    fs, jpath = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")).close()
+
+
 def write_version(df: DataFrame, table_path: str, version: int | None = None,
                   fmt: str = "parquet", partition_by: list[str] | None = None,
                   sort_within: list[str] | None = None) -> str:
