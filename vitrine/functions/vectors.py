@@ -31,11 +31,19 @@ def l2_norm(vec: Column) -> Column:
     return F.sqrt(squared_norm(vec))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``.
+
+    A column referenced inside a higher-order function's lambda is evaluated again for
+    every element; binding it through a one-element array keeps per-row work linear.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def normalize(vec: Column) -> Column:
     """Unit-length float vector (element / norm in double); a zero vector stays zero."""
-    norm = l2_norm(vec)
-    return F.transform(vec, lambda x: F.when(norm == 0, F.lit(0.0))
-                       .otherwise(x.cast("double") / norm).cast("float"))
+    return let(l2_norm(vec), lambda norm: F.transform(
+        vec, lambda x: F.when(norm == 0, F.lit(0.0)).otherwise(x.cast("double") / norm).cast("float")))
 
 
 def max_abs(vec: Column) -> Column:
@@ -44,8 +52,8 @@ def max_abs(vec: Column) -> Column:
 
 def quantize(vec: Column) -> Column:
     """Signed 8-bit codes: 127 * x / max|x|, rounded half away from zero."""
-    m = max_abs(vec)
-    return F.transform(vec, lambda x: F.round(F.lit(127.0) * x.cast("double") / m).cast("tinyint"))
+    return let(max_abs(vec), lambda m: F.transform(
+        vec, lambda x: F.round(F.lit(127.0) * x.cast("double") / m).cast("tinyint")))
 
 
 def dot(a: Column, b: Column) -> Column:

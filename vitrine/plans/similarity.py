@@ -19,7 +19,7 @@ from vitrine.sources.tables import materialize, read_latest, read_table, write_v
 TOP_K = 20
 PAYLOAD = ["product_sku", "product_name", "product_properties", "product_created_at",
            "product_updated_at", "product_deleted_at", "product_embeddings", "embeddings_updated_at"]
-VECTOR_INDEX_DDL = "cell int, product_id bigint, code array<tinyint>, scale float"
+VECTOR_INDEX_DDL = "cell int, product_id bigint, code array<tinyint>, scale float, vector array<float>"
 
 
 def _vectors(spark, root):
@@ -145,14 +145,14 @@ def approx_similar_products(spark: SparkSession, root: str) -> DataFrame:
     """About the 20 most similar products per recommendation request, from a bounded pool."""
     index, valid = vector_index(spark, root)
     seeds = request_seeds(spark, root)
-    top = sim.approx_top_k(seed_vectors(seeds, valid), index, valid, TOP_K)
+    top = sim.approx_top_k(seed_vectors(seeds, valid), index, TOP_K)
     return _attach(seeds, top).select("request_id", "product_id", "similarity_score", "rank")
 
 
 def catalog_recommendations_approx(spark: SparkSession, root: str) -> DataFrame:
     """About 20 similar products for every valid product, without comparing all pairs."""
     index, valid = vector_index(spark, root)
-    top = sim.approx_top_k(valid.withColumnRenamed("cid", "sid"), index, valid, TOP_K)
+    top = sim.approx_top_k(valid.withColumnRenamed("cid", "sid"), index, TOP_K)
     return top.select(F.col("sid").alias("product_id"), F.col("cid").alias("neighbor_id"),
                       F.col("score").alias("similarity_score"), "rank")
 
@@ -167,7 +167,7 @@ def ann_recall_at_20(spark: SparkSession, root: str) -> DataFrame:
     seeds = request_seeds(spark, root)
     sv = materialize(seed_vectors(seeds, valid))
     exact = sim.exact_top_k(sv, valid, TOP_K).select("sid", "cid")
-    approx = sim.approx_top_k(sv, index, valid, TOP_K).select("sid", "cid", F.lit(1).alias("hit"))
+    approx = sim.approx_top_k(sv, index, TOP_K).select("sid", "cid", F.lit(1).alias("hit"))
     per_seed = (exact.join(approx, ["sid", "cid"], "left").groupBy("sid")
                 .agg(F.count(F.lit(1)).alias("exact"), F.count("hit").alias("found")))
     per_request = (seeds.join(per_seed.withColumnRenamed("sid", "seed"), "seed")
