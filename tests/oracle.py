@@ -11,10 +11,6 @@ import os
 import duckdb
 
 
-def data_root(sf: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -45,8 +41,6 @@ def _norm(value, places: int, as_json: bool):
     if hasattr(value, "asDict"):
         return tuple(_norm(v, places, as_json) for v in value)
     if isinstance(value, (list, tuple)):
-        if value and all(isinstance(x, tuple) and len(x) == 2 for x in value) and as_json is None:
-            return tuple(_norm(v, places, as_json) for v in value)
         return tuple(_norm(v, places, as_json) for v in value)
     return value
 
