@@ -12,7 +12,7 @@ from vitrine.plans import changes_sql as sql
 
 QUERIES = ["parse_change_events", "filter_change_tables", "route_change_topics", "drop_tombstones",
            "quarantine_changes", "apply_changes", "decimal_value_replica", "view_replica_from_changes",
-           "ratings_from_changes", "touched_products", "late_changes"]
+           "ratings_from_changes", "touched_products", "late_changes", "dead_letter_summary"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

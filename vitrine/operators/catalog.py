@@ -241,12 +241,27 @@ def product_ratings(rating_votes: DataFrame) -> DataFrame:
                     _mean_4(F.col("sp"), F.col("votes")).alias("product_ratings_pct")))
 
 
-def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT_STORE) -> DataFrame:
+def restrict_to_products(catalog: dict[str, DataFrame], products: DataFrame) -> dict[str, DataFrame]:
+    """The catalog with its growing tables cut down to the given ``product_id``s."""
+    ids = products.select(F.col("product_id").alias("_pid")).distinct()
+    keyed = {"product_entities": "entity_id", "product_values": "entity_id",
+             "category_links": "product_id", "rating_votes": "entity_pk_value"}
+    out = dict(catalog)
+    for name, column in keyed.items():
+        out[name] = catalog[name].join(ids, F.col(column) == F.col("_pid"), "left_semi")
+    return out
+
+
+def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT_STORE,
+                          products: DataFrame | None = None) -> DataFrame:
     """One product document per product whose attribute set belongs to the product type.
 
     Star join on product_id: the entity row, inner-joined to its (broadcast) set, then
-    left-joined to three aggregates that are already at product grain.
+    left-joined to three aggregates that are already at product grain. With ``products``
+    only those products are assembled, and the growing tables are cut down first.
     """
+    if products is not None:
+        catalog = restrict_to_products(catalog, products)
     sets, attrs = catalog["attribute_sets"], catalog["attributes"]
     metadata = attribute_metadata(sets, catalog["set_attributes"], attrs)
     values = default_store_values(catalog["product_values"], attrs, store_id)

@@ -191,8 +191,9 @@ def latest_by_key(events: DataFrame, key: Column, group: list[str] | None = None
 
 
 def table_events(raw: DataFrame, table: str) -> DataFrame:
-    """Good events of one captured table's topic."""
-    return good_events(raw.where(topic_table(F.col("topic")) == table))
+    """Good events of one captured table's topic (a filter the Parquet scan can take)."""
+    topic = F.col("topic")
+    return good_events(raw.where((topic == table) | topic.endswith("." + table)))
 
 
 def replica(raw: DataFrame, table: str, row_ddl: str) -> DataFrame:
@@ -306,6 +307,15 @@ def late_changes(raw: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
             .select("topic", "partition", "offset", "key", "op", "source_file", "source_pos"))
 
 
+def dead_letter_summary(raw: DataFrame) -> DataFrame:
+    """Quarantined messages per topic and reason, with when they first and last arrived."""
+    return (quarantine(raw).where(~F.col("good"))
+            .groupBy("topic", "reason")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("distinct_keys"),
+                 F.min("ingested_at").alias("first_ingested_at"),
+                 F.max("ingested_at").alias("last_ingested_at")))
+
+
 def touched_products(raw: DataFrame, since_ms: int) -> DataFrame:
     """Products whose rows a change touched at or after ``since_ms`` (commit time)."""
     table = topic_table(F.col("topic"))

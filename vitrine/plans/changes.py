@@ -49,6 +49,11 @@ def quarantine_changes(spark: SparkSession, root: str, out: str | None = None) -
     return ch.quarantine_changes(raw)
 
 
+def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages counted per topic and reason, to watch capture health."""
+    return ch.dead_letter_summary(_log(spark, root))
+
+
 def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     """Current product entity rows replicated from their change events."""
     return ch.product_entity_replica(_log(spark, root))

@@ -187,3 +187,8 @@ win AS (
   QUALIFY row_number() OVER (PARTITION BY target, pk ORDER BY source_file DESC, source_pos DESC,
                                            source_row DESC, "partition" DESC, "offset" DESC) = 1)
 SELECT target, pk, after_row AS row, source_file, source_pos, source_row FROM win WHERE op <> 'd'"""
+
+DEAD_LETTER_SUMMARY = "WITH " + PARSED + """
+SELECT topic, reason, count(*) AS messages, count(DISTINCT key) AS distinct_keys,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM verdict WHERE reason IS NOT NULL GROUP BY topic, reason"""
