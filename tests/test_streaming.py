@@ -63,3 +63,20 @@ def test_continuous_refresh_produces_a_collection(spark, sample_root):
     assert rows
     for r in rows:
         assert r.product_flat_props is not None
+
+
+def test_incremental_triggers_equal_one_full_refresh(spark, sample_root, scratch):
+    import datetime as dt
+    from vitrine.streaming import continuous as ct
+    from vitrine.sources.schemas import VIEW_SCHEMA
+    _split_log(spark, sample_root, f"{scratch}/parts")
+    now = dt.datetime(2025, 7, 1)
+    part1 = spark.read.parquet(f"{scratch}/parts/part1")
+    part2 = spark.read.parquet(f"{scratch}/parts/part2")
+    ct.refresh_batch(part1, 0, sample_root, f"{scratch}/inc", now)
+    ct.refresh_batch(part2, 1, sample_root, f"{scratch}/inc", now)
+    ct.refresh_batch(part1.unionByName(part2), 0, sample_root, f"{scratch}/full", now)
+    inc = read_latest(spark, f"{scratch}/inc/{ct.VIEW_TABLE}", VIEW_SCHEMA)
+    full = read_latest(spark, f"{scratch}/full/{ct.VIEW_TABLE}", VIEW_SCHEMA)
+    live = lambda df: sorted(map(tuple, df.where("product_deleted_at IS NULL").collect()))
+    assert live(inc) == live(full)

@@ -3,8 +3,9 @@
 Every trigger (five minutes by default) merges the new change events into the replica
 state, rebuilds the catalog tables the view needs from the live replicas (product rows,
 the five value tables, category links and votes; the fixed-size metadata tables come from
-the catalog folder), assembles the snapshot, refreshes the stored view and gives stale
-products new vectors with the newest saved model (fitting and saving one on first use).
+the catalog folder), re-assembles the products the trigger's changes touched, refreshes
+those keys of the stored view and gives stale products new vectors with the newest saved
+model (fitting and saving one on first use).
 All outputs are versioned by batch id, so a retried trigger rewrites its own versions.
 """
 
@@ -19,7 +20,7 @@ from vitrine.operators import catalog as cat
 from vitrine.operators import changes as ch
 from vitrine.operators import embeddings as em
 from vitrine.operators import refresh as rf
-from vitrine.sources.schemas import COLLECTION_COLUMNS, COLLECTION_SCHEMA, VIEW_COLUMNS
+from vitrine.sources.schemas import COLLECTION_COLUMNS, COLLECTION_SCHEMA, VIEW_COLUMNS, VIEW_SCHEMA
 from vitrine.sources.tables import (empty_table, materialize, read_table, read_version_before,
                                     write_version)
 from vitrine.streaming import replication as rp
@@ -73,20 +74,43 @@ def catalog_from_replicas(state: DataFrame, metadata_root: str) -> dict[str, Dat
 
 def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
                   now: dt.datetime | None = None) -> None:
-    """One trigger: replicate, assemble, refresh the view, refresh stale vectors."""
+    """One trigger: replicate, re-assemble what changed, refresh the view and stale vectors.
+
+    The first trigger assembles every product. Later triggers re-assemble only the products
+    this batch's changes touched (entity, value, link and vote rows are all keyed by
+    product, and the metadata tables are fixed), update or soft-delete just those keys, and
+    carry every other row of the view and the collection forward unchanged.
+    """
     from vitrine.plans.embeddings import load_latest_model, save_model
-    from vitrine.plans.refresh import refresh_stored_view
+    from vitrine.plans.refresh import check_keys
     spark = raw.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     state_path = f"{out}/state"
     rp.apply_batch(raw, batch_id, state_path, f"{out}/dead_letters")
     state = read_version_before(spark, state_path, batch_id + 1, rp.STATE_DDL)
-    snapshot = materialize(cat.assemble_product_view(catalog_from_replicas(state, metadata_root)))
-    view = refresh_stored_view(spark, f"{out}/{VIEW_TABLE}", snapshot, now, version=batch_id)
-    collection_path = f"{out}/{COLLECTION_TABLE}"
+    catalog = catalog_from_replicas(state, metadata_root)
+    view_path, collection_path = f"{out}/{VIEW_TABLE}", f"{out}/{COLLECTION_TABLE}"
+    current = read_version_before(spark, view_path, batch_id, VIEW_SCHEMA)
+    if current is None:
+        touched = None
+        current = empty_table(spark, VIEW_SCHEMA)
+    else:
+        touched = materialize(ch.touched_products(raw, 0).select("product_id"))
+    snapshot = materialize(cat.assemble_product_view(catalog, products=touched))
+    check_keys(snapshot)
+    if touched is None:
+        view = rf.refresh_view(current, snapshot, now)
+    else:
+        keep = current.join(touched, "product_id", "left_anti")
+        view = keep.unionByName(rf.refresh_view(current.join(touched, "product_id", "left_semi"),
+                                                snapshot, now))
+    write_version(view, view_path, version=batch_id, sort_within=["product_id"])
+    view = read_version_before(spark, view_path, batch_id + 1, VIEW_SCHEMA)
+
     previous = read_version_before(spark, collection_path, batch_id, COLLECTION_SCHEMA)
     previous = previous if previous is not None else empty_table(spark, COLLECTION_SCHEMA)
-    products = materialize(em.with_tokens(view.select(*VIEW_COLUMNS)))
+    changed = view if touched is None else view.join(touched, "product_id", "left_semi")
+    products = materialize(em.with_tokens(changed.select(*VIEW_COLUMNS)))
     stale = materialize(rf.stale_products(products, previous))
     model = None
     if not stale.isEmpty():
@@ -94,11 +118,15 @@ def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
         if model is None:
             model = em.fit_embeddings(products)
             save_model(model, f"{out}/{MODELS}")
-    collection = (em.refresh_embeddings(products, previous, stale, model, now) if model is not None else
-                  products.join(previous.select("product_id", "product_embeddings", "embeddings_updated_at"),
-                                "product_id", "left"))
-    write_version(collection.select(*COLLECTION_COLUMNS), collection_path, version=batch_id,
-                  sort_within=["product_id"])
+    refreshed = (em.refresh_embeddings(products, previous, stale, model, now) if model is not None else
+                 products.drop("tokens").join(
+                     previous.select("product_id", "product_embeddings", "embeddings_updated_at"),
+                     "product_id", "left"))
+    collection = refreshed.select(*COLLECTION_COLUMNS)
+    if touched is not None:
+        collection = previous.join(touched, "product_id", "left_anti").select(*COLLECTION_COLUMNS) \
+            .unionByName(collection)
+    write_version(collection, collection_path, version=batch_id, sort_within=["product_id"])
 
 
 def start_continuous_refresh(stream: DataFrame, metadata_root: str, out: str, checkpoint: str,
