@@ -48,3 +48,14 @@ def test_unseen_share_counts(spark, sample_root):
     for r in jobs.unseen_token_share(spark, sample_root).collect():
         assert 0 <= r.unseen <= r.tokens and abs(r.share - (r.unseen / r.tokens if r.tokens else 0.0)) < 1e-12
     assert F is not None
+
+
+def test_join_path_equals_in_place_path(spark, sample_root):
+    tokens = em.with_tokens(read_table(spark, sample_root, "product_vectors")).select("product_id", "tokens")
+    model = em.fit_embeddings(tokens)
+    in_place = {r.product_id: r.product_embeddings for r in em.embed_documents(tokens, model).collect()}
+    joined = {r.product_id: r.product_embeddings
+              for r in em.embed_documents(tokens, model, broadcast_limit_bytes=0).collect()}
+    assert in_place.keys() == joined.keys()
+    for pid, vec in in_place.items():
+        assert np.allclose(vec, joined[pid], atol=1e-6)
