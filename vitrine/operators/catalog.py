@@ -257,15 +257,18 @@ def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT
     """One product document per product whose attribute set belongs to the product type.
 
     Star join on product_id: the entity row, inner-joined to its (broadcast) set, then
-    left-joined to three aggregates that are already at product grain. With ``products``
-    only those products are assembled, and the growing tables are cut down first.
+    left-joined to three aggregates that are already at product grain. The lookups derived
+    from the fixed-size metadata tables (product sets, attribute descriptors, option labels)
+    are computed once and cached, so every branch of the plan reads them from memory. With
+    ``products`` only those products are assembled, and the growing tables are cut down first.
     """
     if products is not None:
         catalog = restrict_to_products(catalog, products)
     sets, attrs = catalog["attribute_sets"], catalog["attributes"]
-    metadata = attribute_metadata(sets, catalog["set_attributes"], attrs)
+    product_sets = product_attribute_sets(sets).cache()
+    metadata = attribute_metadata(sets, catalog["set_attributes"], attrs).cache()
+    labels = multiselect_option_labels(catalog["attribute_options"], metadata, store_id).cache()
     values = default_store_values(catalog["product_values"], attrs, store_id)
-    labels = multiselect_option_labels(catalog["attribute_options"], metadata, store_id)
     pav = product_attribute_values(values, metadata, labels)
     names = (pav.where(F.col("attribute_code") == "name")
              .select(F.col("entity_id"), F.get("value", 0).alias("name_value")))
@@ -285,7 +288,7 @@ def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT
         F.col("attribute_set_name").alias("product_attribute_set"),
     )
     return (catalog["product_entities"]
-            .join(F.broadcast(product_attribute_sets(sets)), "attribute_set_id")
+            .join(F.broadcast(product_sets), "attribute_set_id")
             .join(names, "entity_id", "left")
             .join(described, "entity_id", "left")
             .join(categories, "entity_id", "left")

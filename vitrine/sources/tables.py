@@ -7,6 +7,8 @@ write leaves the previous version intact, and readers always pick the newest com
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,9 +122,16 @@ def write_version(df: DataFrame, table_path: str, version: int | None = None,
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, computes the plan only once (a reliable
+    RDD checkpoint of an uncached plan computes it twice), and later reads get Parquet's
+    column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_count(df: DataFrame, name: str) -> DataFrame:
