@@ -87,3 +87,24 @@ def test_replays_and_tombstones_do_not_change_a_replica(spark):
     assert ch.product_entity_replica(deleted).count() == 0
     revived = deleted.unionByName(spark.createDataFrame([msg(7, "c", 10, row)], raw.schema))
     assert ch.product_entity_replica(revived).count() == 0
+
+
+@pytest.mark.parametrize("name", ["apply_changes", "view_replica_from_changes", "touched_products"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sample_root, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        compare(getattr(jobs, name)(spark, sample_root), getattr(sql, name.upper()), sample_root,
+                json_cols=("product_properties",))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_routes_and_dead_letters_are_written(spark, sample_root, scratch):
+    counts = {r.target: r.messages for r in jobs.route_change_topics(spark, sample_root, out=f"{scratch}/routes").collect()}
+    written = spark.read.parquet(f"{scratch}/routes").groupBy("target").count().collect()
+    assert {r.target: r["count"] for r in written} == counts
+    verdicts = jobs.quarantine_changes(spark, sample_root, out=f"{scratch}/dead")
+    dead = spark.read.parquet(f"{scratch}/dead/v=0")
+    assert dead.count() == verdicts.where("NOT good").count()
+    assert dead.where("reason IS NULL").count() == 0
