@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.times import ntz
 from vitrine.operators import catalog as cat
 from vitrine.operators import changes as ch
 from vitrine.operators import embeddings as em
@@ -28,6 +29,8 @@ from vitrine.streaming import replication as rp
 VIEW_TABLE = "product_view"
 COLLECTION_TABLE = "product_collection"
 MODELS = "models/word2vec"
+# Refit when more than this share of the touched documents' tokens is unknown to the model.
+REFIT_SHARE = 0.5
 VALUE_TABLES = {"catalog_product_entity_varchar": "varchar", "catalog_product_entity_text": "text",
                 "catalog_product_entity_int": "int", "catalog_product_entity_decimal": "decimal",
                 "catalog_product_entity_datetime": "datetime"}
@@ -73,13 +76,16 @@ def catalog_from_replicas(state: DataFrame, metadata_root: str) -> dict[str, Dat
 
 
 def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
-                  now: dt.datetime | None = None) -> None:
+                  now: dt.datetime | None = None, refit_share: float = REFIT_SHARE) -> None:
     """One trigger: replicate, re-assemble what changed, refresh the view and stale vectors.
 
     The first trigger assembles every product. Later triggers re-assemble only the products
     this batch's changes touched (entity, value, link and vote rows are all keyed by
     product, and the metadata tables are fixed), update or soft-delete just those keys, and
-    carry every other row of the view and the collection forward unchanged.
+    carry every other row of the view and the collection forward unchanged. When more than
+    ``refit_share`` of the touched documents' tokens are unknown to the current model, a new
+    model is fitted on every product and all vectors are recomputed, because vectors of
+    different fits are not comparable.
     """
     from vitrine.plans.embeddings import load_latest_model, save_model
     from vitrine.plans.refresh import check_keys
@@ -118,6 +124,14 @@ def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
         if model is None:
             model = em.fit_embeddings(products)
             save_model(model, f"{out}/{MODELS}")
+        elif touched is not None and em.unseen_share(products, model) > refit_share:
+            everything = materialize(em.with_tokens(view.select(*VIEW_COLUMNS)))
+            model = em.fit_embeddings(everything)
+            save_model(model, f"{out}/{MODELS}")
+            rebuilt = (em.embed_documents(everything, model)
+                       .withColumn("embeddings_updated_at", ntz(now)).select(*COLLECTION_COLUMNS))
+            write_version(rebuilt, collection_path, version=batch_id, sort_within=["product_id"])
+            return
     refreshed = (em.refresh_embeddings(products, previous, stale, model, now) if model is not None else
                  products.drop("tokens").join(
                      previous.select("product_id", "product_embeddings", "embeddings_updated_at"),
