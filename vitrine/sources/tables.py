@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return reader.load(f"{root.rstrip('/')}/{name}.{fmt}")
 
 
+def read_table_jdbc(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
+                    partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read a database table in ``partitions`` parallel range scans of its integer ``key``.
+
+    Needs the database's JDBC driver on the classpath (none is bundled here).
+    """
+    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})
+
+
 def read_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All catalog tables the product view is assembled from, keyed by name."""
     from vitrine.sources.schemas import CATALOG_TABLES
