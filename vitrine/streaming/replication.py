@@ -2,8 +2,8 @@
 
 The state of all replicas is one table keyed by (target, pk) holding the winning event per
 key, deletes included, so a late or replayed older event can never bring a key back. Each
-micro-batch merges its own winners into the previous state with the same ``max_by`` rule
-and writes the result as state version ``batch_id``: a retried batch rewrites the same
+micro-batch re-decides only the keys it carries, with the same ``max_by`` rule, and writes
+the result as state version ``batch_id``: a retried batch rewrites the same
 version, and a restarted query resumes from its checkpoint, so no change is lost or applied
 twice. The state is partitioned by target, one folder (replica table) per captured table.
 """
@@ -54,6 +54,21 @@ def batch_events(raw: DataFrame, allow: list[str] | None = None) -> tuple[DataFr
     return good, dead
 
 
+def merge_state(previous: DataFrame | None, good: DataFrame) -> DataFrame:
+    """New replica state: untouched keys as they were, touched keys re-decided.
+
+    Only keys present in the batch can change. The batch's distinct keys split the previous
+    state with a semi and an anti join; the key set is small per batch, so it is broadcast
+    and the state is scanned, not shuffled. Only the touched keys are aggregated.
+    """
+    if previous is None:
+        return winners(good)
+    keys = good.select("target", "pk").distinct()
+    untouched = previous.join(keys, ["target", "pk"], "left_anti")
+    touched = previous.join(keys, ["target", "pk"], "left_semi")
+    return untouched.unionByName(winners(touched.unionByName(good)))
+
+
 def apply_batch(raw: DataFrame, batch_id: int, state_path: str, dead_path: str,
                 allow: list[str] | None = None) -> None:
     """Merge one micro-batch into the replica state and record its dead letters."""
@@ -61,8 +76,7 @@ def apply_batch(raw: DataFrame, batch_id: int, state_path: str, dead_path: str,
     good, dead = batch_events(raw, allow)
     write_version(dead, dead_path, version=batch_id)
     previous = read_version_before(spark, state_path, batch_id, STATE_DDL)
-    merged = winners(good if previous is None else previous.unionByName(good))
-    write_version(merged.repartition("target"), state_path, version=batch_id, partition_by=["target"])
+    write_version(merge_state(previous, good), state_path, version=batch_id, partition_by=["target"])
 
 
 def live_rows(state: DataFrame) -> DataFrame:
