@@ -113,3 +113,16 @@ def test_index_postings_are_consistent(spark, sample_root, scratch):
     bad = postings.groupBy("product_id").agg(F.sum("tf").alias("s"), F.max("dl").alias("dl")).where("s != dl")
     assert bad.count() == 0
     assert json is not None
+
+
+def test_stored_index_search_equals_fresh_search(spark, sample_root, scratch):
+    from vitrine.operators import documents as docs
+    from vitrine.sources.tables import read_table
+    doc_terms = search_jobs.document_terms(spark, sample_root)
+    search_jobs.write_text_index(doc_terms, f"{scratch}/text_index", buckets=8)
+    queries = docs.search_requests_distinct(read_table(spark, sample_root, "search_requests"))
+    stored = search_jobs.search_stored_index(spark, f"{scratch}/text_index", queries)
+    n, avgdl = se.corpus_stats(doc_terms)
+    fresh = se.text_search(se.build_text_index(doc_terms), n, avgdl, queries)
+    key = lambda r: (r.request_id, r.product_id, round(r.score, 9), r["rank"])
+    assert sorted(map(key, stored.collect())) == sorted(map(key, fresh.collect()))
