@@ -74,3 +74,10 @@ def test_view_keys_are_ordered_like_the_store(spark, sample_root):
     positions = [doc.index(f'"{k}"') for k in keys]
     assert positions == sorted(positions)
     assert F is not None
+
+
+def test_token_with_trailing_newline_is_not_an_id(spark):
+    values = spark.createDataFrame([(1, 5, 10, "text", "1\n,2")],
+                                   "value_id bigint, entity_id bigint, attribute_id int, backend_type string, value string")
+    attrs = spark.createDataFrame([(10, "text", "multiselect")], "attribute_id int, backend_type string, frontend_input string")
+    assert cat.decode_multiselect_values(values, attrs, _labels(spark)).first()["labels"] == [None, "Blue"]

@@ -130,7 +130,7 @@ def option_label_maps(labels: DataFrame) -> DataFrame:
 def decoded_labels(value: Column, option_map: Column) -> Column:
     """Option ids of a comma list replaced by labels; non-numeric or unknown ids give null."""
     def decode(token: Column) -> Column:
-        return F.when(token.rlike("^[0-9]+$"),
+        return F.when(token.rlike(r"^[0-9]+\z"),
                       F.try_element_at(option_map, token.try_cast("bigint")))
     return F.when(value == "", F.array(F.lit(""))).otherwise(
         F.transform(option_tokens(value), decode))
