@@ -134,9 +134,8 @@ def write_version(df: DataFrame, table_path: str, version: int | None = None,
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared checkpoint folder and read it back.
 
-    This cuts the lineage like ``checkpoint()``, computes the plan only once (a reliable
-    RDD checkpoint of an uncached plan computes it twice), and later reads get Parquet's
-    column pruning and filter pushdown.
+    This cuts the lineage like ``checkpoint()`` and survives the loss of executors, and later
+    reads get Parquet's column pruning and filter pushdown, which a row checkpoint lacks.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
