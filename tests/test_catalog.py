@@ -81,3 +81,13 @@ def test_token_with_trailing_newline_is_not_an_id(spark):
                                    "value_id bigint, entity_id bigint, attribute_id int, backend_type string, value string")
     attrs = spark.createDataFrame([(10, "text", "multiselect")], "attribute_id int, backend_type string, frontend_input string")
     assert cat.decode_multiselect_values(values, attrs, _labels(spark)).first()["labels"] == [None, "Blue"]
+
+
+def test_combine_value_tables(spark):
+    keys = "value_id bigint, entity_id bigint, attribute_id int, store_id int"
+    tables = {"varchar": spark.createDataFrame([(1, 5, 60, 0, "Lamp")], keys + ", value string"),
+              "int": spark.createDataFrame([(2, 5, 67, 0, 7)], keys + ", value int"),
+              "decimal": spark.createDataFrame([(3, 5, 64, 0, decimal.Decimal("9.5"))], keys + ", value decimal(20,6)")}
+    rows = {r.value_id: r for r in cat.combine_value_tables(tables).collect()}
+    assert rows[1].backend_type == "varchar" and rows[1].value_text == "Lamp" and rows[1].value_int is None
+    assert rows[2].value_int == 7 and rows[3].value_decimal == decimal.Decimal("9.500000")

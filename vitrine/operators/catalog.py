@@ -68,6 +68,33 @@ def attribute_metadata(attribute_sets: DataFrame, set_attributes: DataFrame,
                     F.col("note").alias("attribute_note"), "default_value"))
 
 
+# Typed value column of each backend in the combined value table.
+VALUE_COLUMNS = {"varchar": ("value_text", "string"), "text": ("value_text", "string"),
+                 "int": ("value_int", "int"), "decimal": ("value_decimal", "decimal(20,6)"),
+                 "datetime": ("value_datetime", "timestamp_ntz")}
+
+
+def combine_value_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Union separate typed value tables into one combined value table.
+
+    ``tables`` maps a backend type (varchar, text, int, decimal, datetime) to a DataFrame with
+    value_id, entity_id, attribute_id, store_id and a typed ``value``; the result has the
+    backend in ``backend_type`` and the value in that backend's column, the others null.
+    """
+    parts = []
+    for backend, df in tables.items():
+        target, _ = VALUE_COLUMNS[backend]
+        typed = [F.col("value").cast(kind).alias(column) if column == target
+                 else F.lit(None).cast(kind).alias(column)
+                 for column, kind in dict(VALUE_COLUMNS.values()).items()]
+        parts.append(df.select("value_id", "entity_id", "attribute_id", "store_id",
+                               F.lit(backend).alias("backend_type"), *typed))
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined
+
+
 def default_store_values(product_values: DataFrame, attributes: DataFrame,
                          store_id: int = DEFAULT_STORE) -> DataFrame:
     """The typed value rows of one store as one long table of text values.

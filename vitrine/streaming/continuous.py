@@ -49,20 +49,13 @@ def catalog_from_replicas(state: DataFrame, metadata_root: str) -> dict[str, Dat
                      "created_at string, updated_at string").select(
         "entity_id", "attribute_set_id", "type_id", "sku",
         ch.iso_utc(F.col("created_at")).alias("created_at"), ch.iso_utc(F.col("updated_at")).alias("updated_at"))
-    raw_values = (live.where(F.col("table_name").isin(list(VALUE_TABLES)))
-                  .select("table_name", F.from_json("row", "value_id bigint, attribute_id int, store_id int, "
-                                                           "entity_id bigint, value string").alias("r"))
-                  .select("table_name", "r.*"))
-    backend = F.lit(None).cast("string")
-    for table, name in VALUE_TABLES.items():
-        backend = F.when(F.col("table_name") == table, F.lit(name)).otherwise(backend)
-    values = raw_values.withColumn("backend_type", backend).select(
-        "value_id", "entity_id", "attribute_id", "store_id", "backend_type",
-        F.when(F.col("backend_type").isin("varchar", "text"), F.col("value")).alias("value_text"),
-        F.when(F.col("backend_type") == "int", F.col("value").try_cast("int")).alias("value_int"),
-        F.when(F.col("backend_type") == "decimal", ch.decode_decimal(F.col("value"))).alias("value_decimal"),
-        F.when(F.col("backend_type") == "datetime",
-               ch.epoch_millis_utc(F.col("value").try_cast("bigint"))).alias("value_datetime"))
+    value_ddl = "value_id bigint, attribute_id int, store_id int, entity_id bigint, value string"
+    decoders = {"varchar": lambda c: c, "text": lambda c: c, "int": lambda c: c.try_cast("int"),
+                "decimal": ch.decode_decimal,
+                "datetime": lambda c: ch.epoch_millis_utc(c.try_cast("bigint"))}
+    values = cat.combine_value_tables({
+        backend: _rows(live, table, value_ddl).withColumn("value", decoders[backend](F.col("value")))
+        for table, backend in VALUE_TABLES.items()})
     links = _rows(live, "catalog_category_product",
                   "entity_id bigint, category_id bigint, product_id bigint, position int")
     votes = _rows(live, "rating_option_vote",
