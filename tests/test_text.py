@@ -126,3 +126,15 @@ def test_stored_index_search_equals_fresh_search(spark, sample_root, scratch):
     fresh = se.text_search(se.build_text_index(doc_terms), n, avgdl, queries)
     key = lambda r: (r.request_id, r.product_id, round(r.score, 9), r["rank"])
     assert sorted(map(key, stored.collect())) == sorted(map(key, fresh.collect()))
+
+
+@pytest.mark.parametrize("root_name", ["sample_root", "small_root", "odd_root"])
+def test_both_flatten_paths_agree_on_assembled_documents(spark, request, root_name):
+    from vitrine.operators import catalog as cat
+    from vitrine.sources.tables import read_catalog
+    root = request.getfixturevalue(root_name)
+    view = cat.assemble_product_view(read_catalog(spark, root), with_flat=True)
+    rows = view.select("product_id", "product_properties", "product_flat_props").collect()
+    assert rows
+    for r in rows:
+        assert r.product_flat_props == tx.flatten_document(r.product_properties), r.product_id

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import SEPARATOR, clean_text
+
 PRODUCT_TYPE_CODE = "catalog_product"
 CATEGORY_TYPE_CODE = "catalog_category"
 DEFAULT_STORE = 0
@@ -279,8 +281,55 @@ def restrict_to_products(catalog: dict[str, DataFrame], products: DataFrame) ->
     return out
 
 
+def _decimal_text(value: Column) -> Column:
+    """A four-place decimal as Python prints the float: trailing zeros cut, one digit kept."""
+    trimmed = F.regexp_replace(value.cast("string"), "0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+
+
+def _pair(path: Column, text: Column) -> Column:
+    cleaned = clean_text(text)
+    return F.when(text.isNotNull() & (cleaned != ""), F.concat(path, F.lit('="'), cleaned, F.lit('"')))
+
+
+def _joined_strings(items: Column) -> Column:
+    return F.array_join(F.filter(items, lambda x: x.isNotNull() & (x != "")), SEPARATOR)
+
+
+def document_flat_text(document: Column) -> Column:
+    """Flattened ``path="value"`` text of an assembled document struct, built in the JVM.
+
+    Walks the document as its JSON text would be walked (keys in reverse order, depth
+    first), with the same cleaning and value printing as the flattener for stored
+    documents, so both give identical text for assembled documents.
+    """
+    def descriptor_pairs(entry: Column) -> Column:
+        base = F.concat(F.lit("product_attributes."), entry["key"], F.lit("."))
+        d = entry["value"]
+        as_array = F.try_variant_get(d["value"], "$", "array<string>")
+        value_text = F.when(as_array.isNotNull(), _joined_strings(as_array)).otherwise(
+            F.try_variant_get(d["value"], "$", "string"))
+        fields = [(k, d[k].cast("string")) for k in reversed(DESCRIPTOR_KEYS[1:])]
+        pairs = [_pair(F.concat(base, F.lit(k)), text) for k, text in fields]
+        return F.array(*pairs, _pair(F.concat(base, F.lit("value")), value_text))
+    attributes = F.flatten(F.transform(F.reverse(F.map_entries(document["product_attributes"])),
+                                       descriptor_pairs))
+    head = F.array(
+        _pair(F.lit("product_attribute_set"), document["product_attribute_set"]),
+        _pair(F.lit("product_ratings_pct"), _decimal_text(document["product_ratings_pct"])),
+        _pair(F.lit("product_categories"),
+              F.when(document["product_categories"].isNotNull(),
+                     _joined_strings(document["product_categories"]))))
+    tail = F.array(
+        _pair(F.lit("product_ratings"), _decimal_text(document["product_ratings"])),
+        _pair(F.lit("product_type"), document["product_type"]),
+        _pair(F.lit("product_sku"), document["product_sku"]))
+    everything = F.concat(head, F.coalesce(attributes, F.array().cast("array<string>")), tail)
+    return F.array_join(F.array_compact(everything), SEPARATOR)
+
+
 def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT_STORE,
-                          products: DataFrame | None = None) -> DataFrame:
+                          products: DataFrame | None = None, with_flat: bool = False) -> DataFrame:
     """One product document per product whose attribute set belongs to the product type.
 
     Star join on product_id: the entity row, inner-joined to its (broadcast) set, then
@@ -288,6 +337,8 @@ def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT
     from the fixed-size metadata tables (product sets, attribute descriptors, option labels)
     are computed once and cached, so every branch of the plan reads them from memory. With
     ``products`` only those products are assembled, and the growing tables are cut down first.
+    With ``with_flat`` the flattened document text (``product_flat_props``) is added,
+    computed from the typed document.
     """
     if products is not None:
         catalog = restrict_to_products(catalog, products)
@@ -314,16 +365,20 @@ def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT
         F.coalesce("product_ratings_pct", zero).alias("product_ratings_pct"),
         F.col("attribute_set_name").alias("product_attribute_set"),
     )
-    return (catalog["product_entities"]
+    view = (catalog["product_entities"]
             .join(F.broadcast(product_sets), "attribute_set_id")
             .join(names, "entity_id", "left")
             .join(described, "entity_id", "left")
             .join(categories, "entity_id", "left")
             .join(ratings, "entity_id", "left")
-            .select(F.col("entity_id").alias("product_id"),
-                    F.col("sku").alias("product_sku"),
-                    F.substring("name_value", 1, 64).alias("product_name"),
-                    F.to_json(document, {"ignoreNullFields": "false"}).alias("product_properties"),
-                    F.col("created_at").alias("product_created_at"),
-                    F.col("updated_at").alias("product_updated_at"),
-                    F.lit(None).cast("timestamp_ntz").alias("product_deleted_at")))
+            .withColumn("_doc", document))
+    columns = [F.col("entity_id").alias("product_id"),
+               F.col("sku").alias("product_sku"),
+               F.substring("name_value", 1, 64).alias("product_name"),
+               F.to_json(F.col("_doc"), {"ignoreNullFields": "false"}).alias("product_properties"),
+               F.col("created_at").alias("product_created_at"),
+               F.col("updated_at").alias("product_updated_at"),
+               F.lit(None).cast("timestamp_ntz").alias("product_deleted_at")]
+    if with_flat:
+        columns.append(document_flat_text(F.col("_doc")).alias("product_flat_props"))
+    return view.select(*columns)

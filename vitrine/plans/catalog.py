@@ -88,9 +88,12 @@ def product_ratings(spark: SparkSession, root: str) -> DataFrame:
     return cat.product_ratings(votes)
 
 
-def product_view(spark: SparkSession, root: str) -> DataFrame:
-    """The assembled view, computed once per run into the checkpoint folder."""
-    return materialize(cat.assemble_product_view(read_catalog(spark, root)))
+def product_view(spark: SparkSession, root: str, with_flat: bool = False) -> DataFrame:
+    """The assembled view, computed once per run into the checkpoint folder.
+
+    With ``with_flat`` it also carries each document's flattened text.
+    """
+    return materialize(cat.assemble_product_view(read_catalog(spark, root), with_flat=with_flat))
 
 
 def assemble_product_view(spark: SparkSession, root: str) -> DataFrame:
