@@ -25,7 +25,7 @@ def test_top_k_ties_break_by_id():
 
 
 def test_blocked_top_k_equals_single_block(spark, sample_root):
-    valid = jobs.valid_candidates(jobs._vectors(spark, sample_root))
+    valid = sim.valid_candidates(jobs._vectors(spark, sample_root))
     seeds = valid.withColumnRenamed("cid", "sid")
     one = sorted(map(tuple, sim.exact_top_k(seeds, valid, 20).collect()))
     many = sorted(map(tuple, sim.exact_top_k(seeds, valid, 20, block_rows=7).collect()))
@@ -33,7 +33,7 @@ def test_blocked_top_k_equals_single_block(spark, sample_root):
 
 
 def test_approximate_recall_and_exact_scores(spark, small_root):
-    valid = jobs.valid_candidates(jobs._vectors(spark, small_root))
+    valid = sim.valid_candidates(jobs._vectors(spark, small_root))
     seeds = valid.withColumnRenamed("cid", "sid")
     index = sim.build_vector_index(valid)
     exact = sim.exact_top_k(seeds, valid, 20).collect()

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import vectors as vx
-from vitrine.functions.ranking import rank_within
 from vitrine.operators import documents as docs
 from vitrine.operators import similarity as sim
 from vitrine.session import warehouse_dir
@@ -47,14 +46,6 @@ def quantize_vectors(spark: SparkSession, root: str) -> DataFrame:
                     vx.max_abs(F.col("product_embeddings")).cast("float").alias("scale"))
 
 
-def valid_candidates(vectors: DataFrame, live_only: bool = False) -> DataFrame:
-    """(cid, vec) of vectors the index can use, optionally without soft-deleted products."""
-    v = vectors.where(vx.is_valid_vector(F.col("product_embeddings")))
-    if live_only:
-        v = v.where(F.col("product_deleted_at").isNull())
-    return v.select(F.col("product_id").alias("cid"), F.col("product_embeddings").alias("vec"))
-
-
 def request_seeds(spark: SparkSession, root: str) -> DataFrame:
     """(request_id, seed) for recommendation requests whose SKU names a stored product."""
     requests = docs.recommend_requests(read_table(spark, root, "search_requests"))
@@ -63,43 +54,28 @@ def request_seeds(spark: SparkSession, root: str) -> DataFrame:
             .select("request_id", F.col("product_id").alias("seed")))
 
 
-def seed_vectors(seeds: DataFrame, valid: DataFrame) -> DataFrame:
-    """Distinct seeds with a valid vector, as (sid, vec)."""
-    return (seeds.select(F.col("seed").alias("cid")).distinct().join(valid, "cid")
-            .select(F.col("cid").alias("sid"), "vec"))
-
-
-def _attach(seeds: DataFrame, neighbours: DataFrame) -> DataFrame:
-    return (seeds.join(neighbours.withColumnRenamed("sid", "seed"), "seed")
-            .select("request_id", "seed", F.col("cid").alias("product_id"),
-                    F.col("score").alias("similarity_score"), "rank"))
+def _requests(spark, root):
+    return docs.recommend_requests(read_table(spark, root, "search_requests"))
 
 
 def bulk_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most similar stored products for every logged recommendation request."""
-    vectors = _vectors(spark, root)
-    valid = materialize(valid_candidates(vectors))
-    seeds = request_seeds(spark, root)
-    top = sim.exact_top_k(seed_vectors(seeds, valid), valid, TOP_K)
-    return (_attach(seeds, top).join(vectors.select("product_id", *PAYLOAD), "product_id")
+    vectors = materialize(_vectors(spark, root))
+    recs = sim.recommend(vectors, _requests(spark, root), TOP_K)
+    return (recs.join(vectors.select("product_id", *PAYLOAD), "product_id")
             .select("request_id", "rank", "product_id", *PAYLOAD, "similarity_score"))
 
 
 def recommendations_live_only(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations without the seed itself and without soft-deleted products."""
-    vectors = _vectors(spark, root)
-    valid = valid_candidates(vectors)
-    live = materialize(valid_candidates(vectors, live_only=True))
-    seeds = request_seeds(spark, root)
-    top = sim.exact_top_k(seed_vectors(seeds, valid), live, TOP_K + 1)
-    top = rank_within(top.drop("rank").where(F.col("cid") != F.col("sid")), ["sid"],
-                      [F.col("score").desc(), F.col("cid").asc()], k=TOP_K)
-    return _attach(seeds, top).select("request_id", "rank", "product_id", "similarity_score")
+    vectors = materialize(_vectors(spark, root))
+    recs = sim.recommend(vectors, _requests(spark, root), TOP_K, exclude_self=True, exclude_deleted=True)
+    return recs.select("request_id", "rank", "product_id", "similarity_score")
 
 
 def catalog_recommendations_exact(spark: SparkSession, root: str) -> DataFrame:
     """For every valid product, its 20 most similar products over the whole catalog."""
-    valid = materialize(valid_candidates(_vectors(spark, root)))
+    valid = materialize(sim.valid_candidates(_vectors(spark, root)))
     top = sim.exact_top_k(valid.withColumnRenamed("cid", "sid"), valid, TOP_K)
     return top.select(F.col("sid").alias("product_id"), "rank", F.col("cid").alias("neighbor_id"),
                       F.col("score").alias("similarity_score"))
@@ -125,7 +101,7 @@ def shared_vector_top_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vector_index(spark: SparkSession, root: str) -> tuple[sim.VectorIndex, DataFrame]:
-    valid = materialize(valid_candidates(_vectors(spark, root)))
+    valid = materialize(sim.valid_candidates(_vectors(spark, root)))
     return sim.build_vector_index(valid), valid
 
 
@@ -143,10 +119,10 @@ def build_vector_index(spark: SparkSession, root: str, out: str | None = None) -
 
 def approx_similar_products(spark: SparkSession, root: str) -> DataFrame:
     """About the 20 most similar products per recommendation request, from a bounded pool."""
-    index, valid = vector_index(spark, root)
-    seeds = request_seeds(spark, root)
-    top = sim.approx_top_k(seed_vectors(seeds, valid), index, TOP_K)
-    return _attach(seeds, top).select("request_id", "product_id", "similarity_score", "rank")
+    vectors = materialize(_vectors(spark, root))
+    index = sim.build_vector_index(sim.valid_candidates(vectors))
+    recs = sim.recommend(vectors, _requests(spark, root), TOP_K, index=index)
+    return recs.select("request_id", "product_id", "similarity_score", "rank")
 
 
 def catalog_recommendations_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +141,7 @@ def ann_recall_at_20(spark: SparkSession, root: str) -> DataFrame:
     """
     index, valid = vector_index(spark, root)
     seeds = request_seeds(spark, root)
-    sv = materialize(seed_vectors(seeds, valid))
+    sv = materialize(sim.seed_vectors(seeds, valid))
     exact = sim.exact_top_k(sv, valid, TOP_K).select("sid", "cid")
     approx = sim.approx_top_k(sv, index, TOP_K).select("sid", "cid", F.lit(1).alias("hit"))
     per_seed = (exact.join(approx, ["sid", "cid"], "left").groupBy("sid")
@@ -184,8 +160,8 @@ def search_then_recommend(spark: SparkSession, root: str) -> DataFrame:
     from vitrine.plans.search import text_search_top_10
     best = (text_search_top_10(spark, root).where(F.col("rank") == 1)
             .select("request_id", F.col("product_id").alias("seed")))
-    valid = materialize(valid_candidates(_vectors(spark, root)))
-    top = sim.exact_top_k(seed_vectors(best, valid), valid, TOP_K)
-    return (_attach(best, top)
+    valid = materialize(sim.valid_candidates(_vectors(spark, root)))
+    top = sim.exact_top_k(sim.seed_vectors(best, valid), valid, TOP_K)
+    return (sim.attach(best, top)
             .select("request_id", F.col("seed").alias("seed_product_id"), "rank", "product_id",
                     "similarity_score"))
