@@ -1,7 +1,6 @@
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import compare
 from vitrine.operators import catalog as cat
@@ -73,7 +72,6 @@ def test_view_keys_are_ordered_like_the_store(spark, sample_root):
             "product_ratings_pct", "product_attribute_set"]
     positions = [doc.index(f'"{k}"') for k in keys]
     assert positions == sorted(positions)
-    assert F is not None
 
 
 def test_token_with_trailing_newline_is_not_an_id(spark):

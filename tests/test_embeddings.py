@@ -1,7 +1,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from vitrine.operators import embeddings as em
 from vitrine.plans import embeddings as jobs
@@ -47,7 +46,6 @@ def test_refresh_keeps_vectors_of_fresh_products(spark, sample_root, scratch):
 def test_unseen_share_counts(spark, sample_root):
     for r in jobs.unseen_token_share(spark, sample_root).collect():
         assert 0 <= r.unseen <= r.tokens and abs(r.share - (r.unseen / r.tokens if r.tokens else 0.0)) < 1e-12
-    assert F is not None
 
 
 def test_join_path_equals_in_place_path(spark, sample_root):

@@ -1,4 +1,3 @@
-import json
 import math
 from collections import Counter
 
@@ -112,7 +111,6 @@ def test_index_postings_are_consistent(spark, sample_root, scratch):
     assert postings.select("term").distinct().count() == summary["keys"]
     bad = postings.groupBy("product_id").agg(F.sum("tf").alias("s"), F.max("dl").alias("dl")).where("s != dl")
     assert bad.count() == 0
-    assert json is not None
 
 
 def test_stored_index_search_equals_fresh_search(spark, sample_root, scratch):
