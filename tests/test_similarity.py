@@ -65,3 +65,17 @@ def test_recommendation_sizes(spark, sample_root):
     live = jobs.recommendations_live_only(spark, sample_root)
     seeds = jobs.request_seeds(spark, sample_root)
     assert live.join(seeds, "request_id").where(F.col("product_id") == F.col("seed")).count() == 0
+
+
+def test_chunked_scoring_equals_one_matrix(monkeypatch):
+    rng = np.random.default_rng(3)
+    seeds, cands = rng.normal(size=(37, 8)), rng.normal(size=(101, 8))
+    seeds /= np.linalg.norm(seeds, axis=1)[:, None]
+    cands /= np.linalg.norm(cands, axis=1)[:, None]
+    sid, cid = np.arange(37), np.arange(1000, 1101)
+    whole = sim._chunked_top_k(sid, seeds, cid, cands, 5)
+    monkeypatch.setattr(sim, "SEED_CHUNK", 4)
+    monkeypatch.setattr(sim, "CAND_CHUNK", 9)
+    chunked = sim._chunked_top_k(sid, seeds, cid, cands, 5)
+    key = lambda df: sorted(zip(df.sid, df.cid, df.score))
+    assert key(whole) == key(chunked) and len(whole) == 37 * 5
