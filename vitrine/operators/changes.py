@@ -95,9 +95,13 @@ def route_counts(raw: DataFrame) -> DataFrame:
 
 
 def write_routes(raw: DataFrame, path: str) -> None:
-    """Write each message under its own target folder (``target=<name>``)."""
+    """Write each message under its own target folder (``target=<name>``).
+
+    Rows are not shuffled by target first: a topic carrying a large share of the log would
+    then be written by one task. Each task writes its own rows into the target folders.
+    """
     (raw.withColumn("target", target_name(F.col("topic")))
-     .repartition("target").write.mode("overwrite").partitionBy("target").parquet(path))
+     .sortWithinPartitions("target").write.mode("overwrite").partitionBy("target").parquet(path))
 
 
 def parse_envelopes(raw: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def vector_index(spark: SparkSession, root: str) -> tuple[sim.VectorIndex, DataF
 
 def write_vector_index(index: sim.VectorIndex, table_path: str) -> DataFrame:
     spark = index.entries.sparkSession
-    write_version(index.entries.repartition("cell"), table_path, partition_by=["cell"])
+    write_version(index.entries, table_path, partition_by=["cell"], sort_within=["cell"])
     return read_latest(spark, table_path, VECTOR_INDEX_DDL)
 
 
