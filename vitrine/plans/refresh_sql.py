@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the view refresh jobs, written independently of the operators."""
 
 from vitrine.plans.catalog_sql import ASSEMBLE_PRODUCT_VIEW
+from vitrine.plans.changes_sql import TOUCHED_PRODUCTS
 
 SNAPSHOT = "snapshot AS (" + ASSEMBLE_PRODUCT_VIEW.replace("WITH ", "SELECT * FROM (WITH ", 1) + "))"
 
@@ -67,3 +68,6 @@ SELECT n.product_id,
        CASE WHEN s.product_id IS NOT NULL THEN TIMESTAMP '2025-07-01 00:00:00'
             ELSE p.embeddings_updated_at END AS embeddings_updated_at
 FROM snapshot n LEFT JOIN stale s USING (product_id) LEFT JOIN product_vectors p USING (product_id)"""
+
+REFRESH_TOUCHED_PRODUCTS = ("SELECT * FROM (" + UPSERT_VIEW + ") u WHERE u.product_id IN (SELECT t.product_id FROM ("
+                            + TOUCHED_PRODUCTS + ") t)")
