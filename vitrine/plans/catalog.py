@@ -93,7 +93,12 @@ def product_view(spark: SparkSession, root: str, with_flat: bool = False) -> Dat
 
     With ``with_flat`` it also carries each document's flattened text.
     """
-    return materialize(cat.assemble_product_view(read_catalog(spark, root), with_flat=with_flat))
+    catalog = read_catalog(spark, root)
+    lookups = cat.metadata_lookups(catalog, cache=True)
+    try:
+        return materialize(cat.assemble_product_view(catalog, with_flat=with_flat, lookups=lookups))
+    finally:
+        cat.release_lookups(lookups)
 
 
 def assemble_product_view(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,11 @@ def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
         current = empty_table(spark, VIEW_SCHEMA)
     else:
         touched = materialize(ch.touched_products(raw, 0).select("product_id"))
-    snapshot = materialize(cat.assemble_product_view(catalog, products=touched))
+    lookups = cat.metadata_lookups(catalog, cache=True)
+    try:
+        snapshot = materialize(cat.assemble_product_view(catalog, products=touched, lookups=lookups))
+    finally:
+        cat.release_lookups(lookups)
     check_keys(snapshot)
     if touched is None:
         view = rf.refresh_view(current, snapshot, now)
