@@ -7,6 +7,7 @@ from vitrine.plans import changes_sql as sql
 from vitrine.plans import streaming as jobs
 from vitrine.sources.tables import read_latest, read_table
 from vitrine.streaming import replication as rp
+from vitrine.streaming import windows as wn
 from vitrine.streaming.source import read_change_stream
 
 
@@ -51,11 +52,11 @@ def test_window_counts_survive_restart_and_replay(spark, odd_root, scratch):
     os.makedirs(incoming)
     out, ckpt = f"{scratch}/counts", f"{scratch}/ckpt"
     _stage(f"{scratch}/parts", "part1", incoming, "a")
-    jobs.start_change_counts(read_change_stream(spark, incoming), out, ckpt).awaitTermination()
+    wn.start_change_counts(read_change_stream(spark, incoming), out, ckpt).awaitTermination()
     _stage(f"{scratch}/parts", "part2", incoming, "b")
     _stage(f"{scratch}/parts", "part1", incoming, "c")
-    jobs.start_change_counts(read_change_stream(spark, incoming), out, ckpt).awaitTermination()
-    compare(read_latest(spark, out, jobs.COUNTS_DDL), sql.CHANGE_COUNTS_BY_WINDOW, odd_root)
+    wn.start_change_counts(read_change_stream(spark, incoming), out, ckpt).awaitTermination()
+    compare(read_latest(spark, out, wn.COUNTS_DDL), sql.CHANGE_COUNTS_BY_WINDOW, odd_root)
 
 
 def test_continuous_refresh_produces_a_collection(spark, sample_root):

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators import changes as ch
+from vitrine.sources.tables import write_version
 
 WINDOW_MS = 5 * 60 * 1000
+COUNTS_DDL = "source_table string, op string, window_start timestamp_ntz, changes bigint"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def window_counts(raw: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -24,3 +27,14 @@ def window_counts(raw: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     start_ms = F.floor(F.col("source_ts_ms") / window_ms) * window_ms
     return (events.groupBy("source_table", "op", ch.epoch_millis_utc(start_ms).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("changes")))
+
+
+def start_change_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Start the running counts; each trigger writes the full counts as version ``batch_id``."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, table_path, version=batch_id)
+    return (window_counts(stream).writeStream.outputMode("complete").foreachBatch(each)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
