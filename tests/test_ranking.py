@@ -19,9 +19,22 @@ def _expected(df):
 def test_rank_all_matches_a_window_ranking(spark):
     df = _skewed(spark)
     ranked = rank_all(df, ["g"], [F.col("score").desc(), F.col("item").asc()])
-    tasks = ranked.where("g = 1").select(F.spark_partition_id()).distinct().count()
     assert sorted(map(tuple, ranked.select("g", "item", "score", "rank").collect())) == _expected(df)
-    assert tasks >= 1
+
+
+def test_rank_all_spreads_a_hot_group_over_tasks(spark):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = _skewed(spark)
+        tagged = (df.orderBy("g", F.col("score").desc(), F.col("item").asc())
+                  .withColumn("t", F.spark_partition_id()))
+        assert tagged.where("g = 1").select("t").distinct().count() > 1
+        ranked = rank_all(df, ["g"], [F.col("score").desc(), F.col("item").asc()])
+        assert sorted(map(tuple, ranked.select("g", "item", "score", "rank").collect())) == _expected(df)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def test_salted_top_k_matches_a_window_ranking(spark):
