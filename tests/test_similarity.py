@@ -79,3 +79,14 @@ def test_chunked_scoring_equals_one_matrix(monkeypatch):
     chunked = sim._chunked_top_k(sid, seeds, cid, cands, 5)
     key = lambda df: sorted(zip(df.sid, df.cid, df.score))
     assert key(whole) == key(chunked) and len(whole) == 37 * 5
+
+
+def test_index_probing_blocks_do_not_change_results(spark, sample_root, monkeypatch):
+    valid = sim.valid_candidates(jobs._vectors(spark, sample_root))
+    seeds = valid.withColumnRenamed("cid", "sid")
+    index = sim.build_vector_index(valid)
+    whole = sorted(map(tuple, sim.approx_top_k(seeds, index, 20, num_candidates=10 ** 6).collect()))
+    monkeypatch.setattr(sim, "SEED_BLOCK_ROWS", 3)
+    blocked = sorted(map(tuple, sim.approx_top_k(seeds, index, 20, num_candidates=10 ** 6, block_rows=4,
+                                                 chunk_rows=2).collect()))
+    assert whole == blocked and whole
