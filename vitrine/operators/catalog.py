@@ -328,12 +328,11 @@ def document_flat_text(document: Column) -> Column:
     return F.array_join(F.array_compact(everything), SEPARATOR)
 
 
-def metadata_lookups(catalog: dict[str, DataFrame], store_id: int = DEFAULT_STORE,
-                     cache: bool = False) -> dict[str, DataFrame]:
+def metadata_lookups(catalog: dict[str, DataFrame], store_id: int = DEFAULT_STORE) -> dict[str, DataFrame]:
     """Lookups derived from the fixed-size metadata tables: product sets, descriptors, labels.
 
-    With ``cache`` they are cached, so every branch of an assembly plan reads them from
-    memory; the caller releases them with ``release_lookups`` once the view is materialized.
+    Derived once per assembly and shared by every branch of its plan, so identical
+    subplans (and their exchanges) appear once and Spark reuses them.
     """
     lookups = {
         "product_sets": product_attribute_sets(catalog["attribute_sets"]),
@@ -341,26 +340,18 @@ def metadata_lookups(catalog: dict[str, DataFrame], store_id: int = DEFAULT_STOR
                                        catalog["attributes"]),
     }
     lookups["labels"] = multiselect_option_labels(catalog["attribute_options"], lookups["metadata"], store_id)
-    if cache:
-        lookups = {name: df.cache() for name, df in lookups.items()}
     return lookups
 
 
-def release_lookups(lookups: dict[str, DataFrame]) -> None:
-    """Drop cached lookups, so later runs read the metadata tables afresh."""
-    for df in lookups.values():
-        df.unpersist()
-
-
 def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT_STORE,
                           products: DataFrame | None = None, with_flat: bool = False,
                           lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """One product document per product whose attribute set belongs to the product type.
 
     Star join on product_id: the entity row, inner-joined to its (broadcast) set, then
-    left-joined to three aggregates that are already at product grain. ``lookups`` (see
-    ``metadata_lookups``) lets a caller pass cached metadata lookups. With ``products`` only
-    those products are assembled, and the growing tables are cut down first.
+    left-joined to three aggregates that are already at product grain. The metadata lookups
+    are derived once (``metadata_lookups``) and shared by every branch. With ``products``
+    only those products are assembled, and the growing tables are cut down first.
     With ``with_flat`` the flattened document text (``product_flat_props``) is added,
     computed from the typed document.
     """
