@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.bits import bit_table, is_set
 from vitrine.llm.words import Words, pieces, split_words, window_hashes
-from vitrine.sources.tables import materialize
 
 WINDOW = 20
 RUN = 8
@@ -110,8 +109,17 @@ def _crc(column: pa.Array, begin: int, end: int) -> np.ndarray:
     return np.array([zlib.crc32((x or "").encode()) for x in column.slice(begin, end - begin).to_pylist()], np.int64)
 
 
+def _seen_before(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which values occur earlier in the same row."""
+    order = np.lexsort((hashes, rows))  # stable: equal values keep their order
+    same = (hashes[order][1:] == hashes[order][:-1]) & (rows[order][1:] == rows[order][:-1])
+    seen = np.zeros(len(hashes), bool)
+    seen[order[1:][same]] = True
+    return seen
+
+
 def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(``doc_id``, ``text_crc``, ``start``) of the windows whose words also start earlier."""
+    """(``doc_id``, ``text_crc``, ``starts``): the windows of each text whose words also start earlier."""
     sent = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,20 +131,21 @@ def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 for row in range(ROWS):
                     keep = is_set(sent.value, sketch_cells(anchors, row))
                     at, anchors = at[keep], anchors[keep]
-                row = words.row[at]
+                row, found = words.row[at], window_hashes(words.hash, window, 1)[at]
+                place = _crc(batch.column("text"), begin, end)[row] << 32 | (at - words.first[row])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(window_hashes(words.hash, window, 1)[at].view(np.int64)), pa.array(ids[row + begin]),
-                     pa.array(_crc(batch.column("text"), begin, end)[row]),
-                     pa.array(at - words.first[row], pa.int32())],
-                    names=["words", "doc_id", "text_crc", "start"])
+                    [pa.array(found.view(np.int64)), pa.array(ids[row + begin]), pa.array(place),
+                     pa.array(_seen_before(found, row))], names=["words", "doc_id", "place", "again"])
 
-    found = materialize(docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-                        .mapInArrow(windows, "words long, doc_id long, text_crc long, start int"))
-    place = F.struct("doc_id", "start")
-    first = (found.groupBy("words").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-             .where("times > 1").drop("times"))
-    return found.join(first, "words").where(F.struct("doc_id", "start") > F.col("first")).select(
-        "doc_id", "text_crc", "start")
+    # Computed twice rather than stored: the windows are larger than the texts they come from.
+    found = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+             .mapInArrow(windows, "words long, doc_id long, place long, again boolean"))
+    first = (found.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                        F.max("again").alias("twice"))
+             .where("last > first OR twice").select("words", "first"))
+    later = found.join(first, "words").where("doc_id > first OR again")
+    return (later.groupBy("doc_id", F.shiftrightunsigned("place", 32).alias("text_crc"))
+            .agg(F.collect_list(F.col("place").bitwiseAND((1 << 32) - 1).cast("int")).alias("starts")))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -148,8 +157,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Rows that repeat a ``doc_id`` aren't earlier than each other, and rows without one keep all
     words.
     """
-    starts = (later_windows(docs, window).groupBy("doc_id", "text_crc")
-              .agg(F.collect_list("start").alias("starts")))
+    starts = later_windows(docs, window)
     rows = docs.select("doc_id", "text").withColumn("text_crc", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
