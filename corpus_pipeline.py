@@ -42,9 +42,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 1024 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 1024 tokens.
+
+    The places are returned with a check sum of the token ids, which are larger than the texts.
+    """
     ranks = packing.read_ranks(tokenizer_file("byte_bpe_50k.json"))
-    return packing.place_pieces(packing.cut_documents(docs, ranks))
+    pieces = packing.cut_documents(docs, ranks)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 STAGES = [
