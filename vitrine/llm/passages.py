@@ -140,9 +140,8 @@ def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Computed twice rather than stored: the windows are larger than the texts they come from.
     found = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
              .mapInArrow(windows, "words long, doc_id long, place long, again boolean"))
-    first = (found.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                        F.max("again").alias("twice"))
-             .where("last > first OR twice").select("words", "first"))
+    first = (found.groupBy("words").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("times"))
+             .where("times > 1").select("words", "first"))
     later = found.join(first, "words").where("doc_id > first OR again")
     return (later.groupBy("doc_id", F.shiftrightunsigned("place", 32).alias("text_crc"))
             .agg(F.collect_list(F.col("place").bitwiseAND((1 << 32) - 1).cast("int")).alias("starts")))
