@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _FIELD = 40  # bits for each language's phrases in a packed count
 

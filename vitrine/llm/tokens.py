@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -33,8 +33,8 @@ def byte_characters() -> list[str]:
 class PieceCounter:
     """Counts the pieces that greedy longest match takes for a word.
 
-    ``vocabulary`` holds the pieces; those ending in ``</w>`` match only at a word's end. A word
-    that the pieces can't spell counts as one unknown token.
+    ``vocabulary`` holds the pieces; those ending in ``</w>`` match only at a word's end, the others
+    anywhere. A word that the pieces can't spell counts as one unknown token.
     """
 
     def __init__(self, vocabulary: Iterator[str]):
@@ -75,17 +75,19 @@ class PieceCounter:
     def count(self, word: str) -> int:
         """Pieces of one word; 1 if it can't be spelled."""
         state, count = 0, 0
-        for symbol in (*word, WORD_END):
+        for symbol in word:
             while symbol not in self.next[state]:
                 count += self.pops[state]
                 state = self.fail[state]
                 if state == -1:
                     return 1
             state = self.next[state][symbol]
-        while state > 0:
+        while state and WORD_END not in self.next[state]:
             count += self.pops[state]
             state = self.fail[state]
-        return 1 if state == -1 else count
+            if state == -1:
+                return 1
+        return count + (state > 0)
 
 
 class TextCounter(dict):
