@@ -16,14 +16,21 @@ from vitrine.llm.queries import read, tokenizer_file
 from vitrine.sources.tables import materialize
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 1000 rows; the default of 10,000 costs each task much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: those without any letter."""
+    short_batches(spark)
     judged = language.identify_language(docs, language.learn_languages(docs))
     return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take long lines that 5 or more documents share out of all but one of them."""
+    short_batches(spark)
     kept = lines.drop_shared_lines(docs, lines.index_lines(docs))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -32,12 +39,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    short_batches(spark)
     copies = near_duplicates.find_near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    short_batches(spark)
     return decontamination.drop_contaminated(docs, read(spark, folder, "benchmark"))
 
 
@@ -46,6 +55,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     The places are returned with a check sum of the token ids, which are larger than the texts.
     """
+    short_batches(spark)
     ranks = packing.read_ranks(tokenizer_file("byte_bpe_50k.json"))
     pieces = packing.cut_documents(docs, ranks)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

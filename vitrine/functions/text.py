@@ -42,50 +42,45 @@ def clean_text(text: Column) -> Column:
 
 def clean_value(text: str) -> str:
     """The same cleaning as ``clean_text`` for one Python string."""
-    text = text.replace('"', '\\"')
-    text = _WHITESPACE_RUN_PY.sub(" ", text)
-    text = _TAG_PY.sub("", text)
-    return text.strip(" ")
+    spaced = _WHITESPACE_RUN_PY.sub(" ", text)
+    return _TAG_PY.sub("", spaced.replace('"', '\\"')).strip(" ")
 
 
-def _render(value) -> str:
-    # Python's own printing: True/False, shortest round-trip floats, literal containers.
-    return str(value)
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _leaves(node: dict, above: str = ""):
+    """(path, value) of everything in an object that isn't an object itself, last keys first."""
+    for key in reversed(node):
+        if isinstance(node[key], dict):
+            yield from _leaves(node[key], f"{above}{key}.")
+        else:
+            yield above + key, node[key]
+
+
+def _printed(value) -> str:
+    """A leaf as text: nothing for null, the truthy elements of an array, Python's form otherwise."""
+    if isinstance(value, list):
+        return SEPARATOR.join(str(element) for element in value if element)
+    return "" if value is None else str(value)
 
 
 def flatten_document(text: str | None) -> str:
     """A JSON document as ``path="value"`` pairs joined by the separator.
 
-    Objects are walked depth-first with each object's keys in reverse text order; nulls
-    are skipped; arrays are not descended (falsy elements dropped, the rest joined by the
-    separator); values are cleaned and empty ones dropped. Null, malformed or non-object
-    input gives ''.
+    Objects are visited depth-first with their keys in reverse text order; values are cleaned and
+    empty ones dropped. Null, malformed or non-object input gives '', and so does a document nested
+    too deeply to parse. Half of a surrogate pair, which no text can hold, becomes '?'.
     """
-    if text is None:
-        return ""
     try:
-        doc = json.loads(text)
-    except ValueError:
+        document = json.loads(text or "null", parse_constant=_not_json)
+        leaves = list(_leaves(document)) if isinstance(document, dict) else []
+    except (ValueError, RecursionError):
         return ""
-    if not isinstance(doc, dict):
-        return ""
-    pairs = []
-    stack = list(doc.items())
-    while stack:
-        path, value = stack.pop()
-        if isinstance(value, dict):
-            stack.extend((f"{path}.{key}", child) for key, child in value.items())
-            continue
-        if value is None:
-            continue
-        if isinstance(value, list):
-            rendered = SEPARATOR.join(_render(item) for item in value if item)
-        else:
-            rendered = _render(value)
-        cleaned = clean_value(rendered)
-        if cleaned:
-            pairs.append(f'{path}="{cleaned}"')
-    return SEPARATOR.join(pairs)
+    cleaned = ((path, clean_value(_printed(value))) for path, value in leaves)
+    flat = SEPARATOR.join(f'{path}="{value}"' for path, value in cleaned if value)
+    return flat.encode("utf-8", "replace").decode()
 
 
 def _flatten_batch(texts: pd.Series) -> pd.Series:

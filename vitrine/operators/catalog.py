@@ -25,13 +25,19 @@ DESCRIPTOR_KEYS = ["value", "apply_to", "is_visible", "backend_type", "default_v
 
 
 def _text_forms() -> dict[str, Column]:
-    """Text form of each typed value column, by backend type."""
+    """Text form of each typed value column, by backend type.
+
+    Times are printed from their plain text, since formatting would shift them into the session's
+    zone.
+    """
+    parts = F.split(F.col("value_datetime").cast("string"), r"\.")
     return {
         "varchar": F.col("value_text"),
         "text": F.col("value_text"),
         "int": F.col("value_int").cast("string"),
         "decimal": F.col("value_decimal").cast("string"),
-        "datetime": F.date_format("value_datetime", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        "datetime": F.concat(F.get(parts, F.lit(0)), F.lit("."),
+                             F.rpad(F.coalesce(F.get(parts, F.lit(1)), F.lit("")), 6, "0")),
     }
 
 
@@ -215,8 +221,12 @@ def _sort_by_length_then_bytes(entries: Column) -> Column:
 
 
 def attribute_descriptors(attribute_values: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per product, a map from attribute code to its eleven-key descriptor struct."""
-    meta = F.broadcast(metadata.drop("attribute_code"))
+    """Per product, a map from attribute code to its eleven-key descriptor struct.
+
+    Of several attributes with one code, the one with the smallest id is described.
+    """
+    chosen = metadata.groupBy("attribute_code").agg(F.min("attribute_id").alias("attribute_id"))
+    meta = F.broadcast(metadata.join(chosen.select("attribute_id"), "attribute_id").drop("attribute_code"))
     fields = [_value_variant(F.col("value")).alias("value")] + [F.col(k) for k in DESCRIPTOR_KEYS[1:]]
     entry = F.struct(F.col("attribute_code").alias("key"), F.struct(*fields).alias("value"))
     return (attribute_values.join(meta, "attribute_id")
@@ -363,7 +373,7 @@ def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT
     values = default_store_values(catalog["product_values"], attrs, store_id)
     pav = product_attribute_values(values, metadata, labels)
     names = (pav.where(F.col("attribute_code") == "name")
-             .select(F.col("entity_id"), F.get("value", 0).alias("name_value")))
+             .groupBy("entity_id").agg(F.min_by(F.get("value", F.lit(0)), "attribute_id").alias("name_value")))
     described = attribute_descriptors(pav, metadata)
     categories = product_category_names(catalog["category_links"], catalog["category_names"],
                                         attrs, sets, store_id).withColumnRenamed("product_id", "entity_id")

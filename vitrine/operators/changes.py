@@ -55,10 +55,10 @@ PRODUCT_COLUMNS = {
 
 VALID_OPS = ["r", "c", "u", "d"]
 
-# Declared envelope schema; row images stay JSON text until a table's own schema is applied.
-ENVELOPE_DDL = ("before string, after string, op string, ts_ms bigint, "
-                "source struct<ts_ms bigint, db string, `table` string, file string, pos bigint, "
-                "`row` int>, _corrupt string")
+# Declared envelope schema. Every field is read as text and converted on its own, so one field
+# of an unexpected type doesn't spoil the message; row images stay JSON text.
+ENVELOPE_DDL = "array<struct<before string, after string, op string, ts_ms string, source string>>"
+SOURCE_DDL = "ts_ms string, `table` string, file string, pos string, `row` string"
 
 EVENT_COLUMNS = ["topic", "partition", "offset", "op", "source_table", "source_file", "source_pos",
                  "source_row", "ts_ms", "source_ts_ms", "before_row", "after_row"]
@@ -105,37 +105,50 @@ def write_routes(raw: DataFrame, path: str) -> None:
 
 
 def parse_envelopes(raw: DataFrame) -> DataFrame:
-    """Raw messages with the envelope parsed by the declared schema (column ``env``).
+    """Raw messages with the envelope (column ``env``) and its source (``src``) parsed.
 
-    ``is_object`` is true when the value is a complete JSON object; cut-off text, other
-    JSON values and empty strings are not.
+    ``is_object`` is true when the value is exactly one JSON object. The value is read as the only
+    element of an array, so that text after the closing brace counts as malformed.
     """
-    env = F.from_json("value", ENVELOPE_DDL, {"columnNameOfCorruptRecord": "_corrupt",
-                                              "mode": "PERMISSIVE"})
-    return (raw.withColumn("env", env)
-            .withColumn("is_object", F.col("env").isNotNull() & F.col("env._corrupt").isNull()))
+    strict = {"allowSingleQuotes": "false"}
+    found = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), ENVELOPE_DDL, strict)
+    return (raw.withColumn("_found", found)
+            .withColumn("env", F.get("_found", F.lit(0)))
+            .withColumn("src", F.from_json("env.source", SOURCE_DDL, strict))
+            .withColumn("is_object", F.coalesce((F.size("_found") == 1) & F.col("env").isNotNull(), F.lit(False)))
+            .drop("_found"))
 
 
 def _event_columns() -> list[Column]:
+    number = lambda name, kind="bigint": F.col(name).try_cast(kind)
     return [F.col("env.op").alias("op"),
-            F.col("env.source.table").alias("source_table"),
-            F.col("env.source.file").alias("source_file"),
-            F.col("env.source.pos").alias("source_pos"),
-            F.coalesce(F.col("env.source.row"), F.lit(0)).alias("source_row"),
-            F.col("env.ts_ms").alias("ts_ms"),
-            F.col("env.source.ts_ms").alias("source_ts_ms"),
+            F.col("src.table").alias("source_table"),
+            F.col("src.file").alias("source_file"),
+            number("src.pos").alias("source_pos"),
+            F.coalesce(number("src.row", "int"), F.lit(0)).alias("source_row"),
+            number("env.ts_ms").alias("ts_ms"),
+            number("src.ts_ms").alias("source_ts_ms"),
             F.col("env.before").alias("before_row"),
             F.col("env.after").alias("after_row")]
 
 
+def _has_position() -> Column:
+    return F.col("src.file").isNotNull() & F.col("src.pos").try_cast("bigint").isNotNull()
+
+
+def _has_text_op() -> Column:
+    """Whether ``op`` is a JSON string; only values other than the known ones need a look."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.op", "variant"))
+    return F.when(F.col("env.op").isin(VALID_OPS), True).otherwise(F.coalesce(kind == "STRING", F.lit(False)))
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Non-null messages with their parsed event columns, ``good`` and a ``reason`` when bad."""
     parsed = parse_envelopes(drop_tombstones(raw))
     op = F.col("env.op")
     reason = (F.when(~F.col("is_object"), F.lit("not json"))
               .when(op.isNull() | ~op.isin(VALID_OPS), F.lit("no op"))
-              .when(F.col("env.source.file").isNull() | F.col("env.source.pos").isNull(),
-                    F.lit("no position"))
+              .when(~_has_position(), F.lit("no position"))
               .when((op == "d") & F.col("env.before").isNull(), F.lit("no row image"))
               .when((op != "d") & F.col("env.after").isNull(), F.lit("no row image")))
     return parsed.select("topic", "partition", "offset", "key", "value", "ingested_at",
@@ -157,8 +170,7 @@ def dead_letters(raw: DataFrame) -> DataFrame:
 def change_events(raw: DataFrame) -> DataFrame:
     """Typed change events: JSON objects with a string op and a source file and position."""
     parsed = parse_envelopes(drop_tombstones(raw))
-    return (parsed.where(F.col("is_object") & F.col("env.op").isNotNull()
-                         & F.col("env.source.file").isNotNull() & F.col("env.source.pos").isNotNull())
+    return (parsed.where(F.col("is_object") & F.col("env.op").isNotNull() & _has_text_op() & _has_position())
             .select("topic", "partition", "offset", *_event_columns()))
 
 
@@ -207,8 +219,8 @@ def replica(raw: DataFrame, table: str, row_ddl: str) -> DataFrame:
 
 
 def iso_utc(text: Column) -> Column:
-    """ISO-8601 text in UTC (``...Z``) as a wall-clock timestamp."""
-    return F.to_timestamp_ntz(F.regexp_replace(text, "Z$", ""))
+    """ISO-8601 text in UTC (``...Z``) as a wall-clock timestamp; null if malformed."""
+    return F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")
 
 
 def epoch_millis_utc(ms: Column) -> Column:
