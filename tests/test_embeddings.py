@@ -3,8 +3,9 @@ import datetime as dt
 import numpy as np
 
 from vitrine.operators import embeddings as em
+from vitrine.operators.lookup import left_lookup
 from vitrine.plans import embeddings as jobs
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import latest_version, read_table
 
 
 def test_full_rebuild_vectors(spark, sample_root, scratch):
@@ -21,11 +22,61 @@ def test_full_rebuild_vectors(spark, sample_root, scratch):
     assert all(len(v) == 1 for v in by_tokens.values())
 
 
-def test_fit_is_repeatable(spark, sample_root):
-    tokens = em.with_tokens(read_table(spark, sample_root, "product_vectors"))
-    a = {r.word: r.vector for r in em.token_vectors(em.fit_embeddings(tokens)).collect()}
-    b = {r.word: r.vector for r in em.token_vectors(em.fit_embeddings(tokens)).collect()}
-    assert a == b
+def test_any_partitioning_gives_identical_vectors(spark, sample_root):
+    tokens = em.with_tokens(read_table(spark, sample_root, "product_vectors")).select("product_id", "tokens").cache()
+    results = []
+    for parts in (1, 7):
+        dealt = tokens.repartition(parts)
+        model = em.fit_embeddings(dealt)
+        results.append(({r.token: r.vector for r in model.collect()},
+                        {r.product_id: r.product_embeddings for r in em.embed_documents(dealt, model).collect()}))
+    assert results[0] == results[1]
+
+
+def _cosine(a, b):
+    return np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b))
+
+
+def _made_up_documents(spark):
+    """Invented documents on two subjects, with one token that all of them hold."""
+    subjects = [["red", "warm", "sun", "day"], ["blue", "cold", "moon", "night"]]
+    rows = [(i, ["everywhere", *subjects[i % 2], f"name {i}"]) for i in range(40)]
+    return spark.createDataFrame(rows, "product_id bigint, tokens array<string>")
+
+
+def test_tokens_in_like_company_are_close(spark):
+    docs = _made_up_documents(spark)
+    vectors = {r.token: np.array(r.vector) for r in em.fit_embeddings(docs).collect()}
+    assert _cosine(vectors["name 1"], vectors["name 3"]) > 0.9
+    assert _cosine(vectors["name 1"], vectors["name 2"]) < 0
+    assert _cosine(vectors["sun"], vectors["day"]) > _cosine(vectors["sun"], vectors["night"])
+
+
+def test_new_tokens_are_learned_in_the_same_space(spark):
+    docs = _made_up_documents(spark)
+    model = em.fit_embeddings(docs)
+    later = spark.createDataFrame([(99, ["everywhere", "red", "warm", "sun", "day", "new name"])], docs.schema)
+    learned = em.learn_new_tokens(later, model).collect()
+    assert [r.token for r in learned] == ["new name"]
+    known = {r.token: np.array(r.vector) for r in model.collect()}
+    assert _cosine(np.array(learned[0].vector), known["name 2"]) > 0.9
+
+
+def test_document_vector_is_the_mean_of_its_tokens(spark):
+    model = spark.createDataFrame([("a", [1.0] * 128), ("b", [3.0] * 128), (None, [0.5] * 128)], em.MODEL_DDL)
+    docs = spark.createDataFrame([(1, ["a", "b", "b", "unknown"]), (2, ["unknown"]), (3, []), (4, None), (5, [""])],
+                                 "product_id bigint, tokens array<string>")
+    found = {r.product_id: set(r.v) for r in em.embed_documents(docs, model, unit=False, out_col="v").collect()}
+    assert found == {1: {1.75}, 2: {0.0}, 3: {0.0}, 4: {0.0}, 5: {0.0}}
+
+
+def test_lookup_of_frequent_and_rare_keys(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 'all', if(id % 3 = 0, 'none', concat('k', id))) AS key")
+    table = spark.range(6000).selectExpr("concat('k', id) AS key", "id AS found").where("found % 5 != 0") \
+        .unionByName(spark.createDataFrame([("all", -1)], "key string, found bigint"))
+    expected = rows.join(table, "key", "left")
+    got = left_lookup(rows, table, "key")
+    assert sorted(map(str, got.select("id", "found").collect())) == sorted(map(str, expected.select("id", "found").collect()))
 
 
 def test_refresh_keeps_vectors_of_fresh_products(spark, sample_root, scratch):
@@ -43,17 +94,18 @@ def test_refresh_keeps_vectors_of_fresh_products(spark, sample_root, scratch):
             assert r.product_embeddings is None
 
 
-def test_unseen_share_counts(spark, sample_root):
-    for r in jobs.unseen_token_share(spark, sample_root).collect():
-        assert 0 <= r.unseen <= r.tokens and abs(r.share - (r.unseen / r.tokens if r.tokens else 0.0)) < 1e-12
+def test_unseen_share_counts_repeats(spark):
+    current = spark.createDataFrame([(1, ["a", "a", "x", "x", "x"]), (2, ["a"]), (3, ["X"])],
+                                    "product_id bigint, tokens array<string>")
+    known = spark.createDataFrame([("a",), ("a",), ("b",)], "token string")
+    rows = em.unseen_token_share(current, known).collect()
+    assert {r.product_id: (r.tokens, r.unseen, r.share) for r in rows} == {1: (5, 3, 0.6), 2: (1, 0, 0.0), 3: (1, 1, 1.0)}
 
 
-def test_join_path_equals_in_place_path(spark, sample_root):
-    tokens = em.with_tokens(read_table(spark, sample_root, "product_vectors")).select("product_id", "tokens")
-    model = em.fit_embeddings(tokens)
-    in_place = {r.product_id: r.product_embeddings for r in em.embed_documents(tokens, model).collect()}
-    joined = {r.product_id: r.product_embeddings
-              for r in em.embed_documents(tokens, model, broadcast_limit_bytes=0).collect()}
-    assert in_place.keys() == joined.keys()
-    for pid, vec in in_place.items():
-        assert np.allclose(vec, joined[pid], atol=1e-6)
+def test_refresh_without_stale_products_returns_its_own_rows(spark, sample_root, odd_root, scratch, monkeypatch):
+    jobs.full_embedding_rebuild(spark, odd_root, out=scratch)
+    monkeypatch.setattr(jobs.rf, "stale_products", lambda products, previous: products.select("product_id").limit(0))
+    rows = jobs.refresh_embeddings(spark, sample_root, out=scratch).collect()
+    products = jobs.product_view(spark, sample_root).select("product_id").collect()
+    assert sorted(r.product_id for r in rows) == sorted(r.product_id for r in products)
+    assert latest_version(spark, scratch) == 0

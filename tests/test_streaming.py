@@ -83,18 +83,13 @@ def test_incremental_triggers_equal_one_full_refresh(spark, sample_root, scratch
     assert live(inc) == live(full)
 
 
-def test_high_unseen_share_refits_and_re_embeds_everything(spark, sample_root, scratch):
+def test_later_triggers_add_tokens_and_keep_vectors(spark, sample_root, scratch):
     import datetime as dt
+    from vitrine.operators.embeddings import MODEL_DDL
     from vitrine.streaming import continuous as ct
-    from vitrine.sources.schemas import COLLECTION_SCHEMA
     _split_log(spark, sample_root, f"{scratch}/parts")
-    later = dt.datetime(2025, 7, 2)
-    part1 = spark.read.parquet(f"{scratch}/parts/part1")
-    part2 = spark.read.parquet(f"{scratch}/parts/part2")
-    ct.refresh_batch(part1, 0, sample_root, f"{scratch}/run", dt.datetime(2025, 7, 1))
-    ct.refresh_batch(part2, 1, sample_root, f"{scratch}/run", later, refit_share=0.0)
-    models = [d for d in os.listdir(f"{scratch}/run/{ct.MODELS}") if d.startswith("v=")]
-    assert len(models) == 2
-    collection = read_latest(spark, f"{scratch}/run/{ct.COLLECTION_TABLE}", COLLECTION_SCHEMA)
-    stamps = {r.embeddings_updated_at for r in collection.collect()}
-    assert stamps == {later}
+    ct.refresh_batch(spark.read.parquet(f"{scratch}/parts/part1"), 0, sample_root, f"{scratch}/run", dt.datetime(2025, 7, 1))
+    ct.refresh_batch(spark.read.parquet(f"{scratch}/parts/part2"), 1, sample_root, f"{scratch}/run", dt.datetime(2025, 7, 2))
+    first, second = (spark.read.schema(MODEL_DDL).parquet(f"{scratch}/run/{ct.MODELS}/v={v}") for v in (0, 1))
+    assert second.count() > 0
+    assert first.join(second, "token").isEmpty()

@@ -97,16 +97,21 @@ def read_latest(spark: SparkSession, table_path: str, schema: str | None = None,
     return reader.load(f"{table_path.rstrip('/')}/v={version}")
 
 
-def next_version_path(spark: SparkSession, table_path: str) -> str:
-    """Folder of the next free version number of a table."""
-    existing = _versions(spark, table_path)
-    return f"{table_path.rstrip('/')}/v={(existing[-1][0] + 1) if existing else 0}"
+def read_all_before(spark: SparkSession, table_path: str, version: int, schema: str) -> DataFrame | None:
+    """The rows of all complete versions numbered below ``version``, for tables that grow by version."""
+    done = [f"{table_path.rstrip('/')}/v={v}" for v, ok in _versions(spark, table_path) if ok and v < version]
+    return spark.read.schema(schema).parquet(*done) if done else None
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Create the ``_SUCCESS`` marker of a version written by something other than a DataFrame."""
-    fs, jpath = _fs(spark, path)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")).close()
+def _claim_version(spark: SparkSession, table_path: str) -> int:
+    """Take the next free version number by creating a marker file, which only one writer can do."""
+    existing = _versions(spark, table_path)
+    version = existing[-1][0] + 1 if existing else 0
+    while True:
+        fs, marker = _fs(spark, f"{table_path.rstrip('/')}/v={version}/_claimed")
+        if fs.createNewFile(marker):
+            return version
+        version += 1
 
 
 def write_version(df: DataFrame, table_path: str, version: int | None = None,
@@ -115,16 +120,17 @@ def write_version(df: DataFrame, table_path: str, version: int | None = None,
     """Write ``df`` as a new version folder and return its path.
 
     With ``version`` given (e.g. a streaming batch id) a retry rewrites the same folder,
-    which makes the write idempotent; otherwise the next free number is taken.
+    which makes the write idempotent; otherwise the next free number is taken, and two
+    writers never take the same one.
     """
     spark = df.sparkSession
+    mode = "overwrite"
     if version is None:
-        existing = _versions(spark, table_path)
-        version = (existing[-1][0] + 1) if existing else 0
+        version, mode = _claim_version(spark, table_path), "append"
     path = f"{table_path.rstrip('/')}/v={version}"
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -4,8 +4,8 @@ Every trigger (five minutes by default) merges the new change events into the re
 state, rebuilds the catalog tables the view needs from the live replicas (product rows,
 the five value tables, category links and votes; the fixed-size metadata tables come from
 the catalog folder), re-assembles the products the trigger's changes touched, refreshes
-those keys of the stored view and gives stale products new vectors with the newest saved
-model (fitting and saving one on first use).
+those keys of the stored view and gives stale products new vectors. The token model is fitted
+on the first trigger; later triggers add the tokens it lacks and leave its vectors as they are.
 All outputs are versioned by batch id, so a retried trigger rewrites its own versions.
 """
 
@@ -16,21 +16,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.times import ntz
 from vitrine.operators import catalog as cat
 from vitrine.operators import changes as ch
 from vitrine.operators import embeddings as em
 from vitrine.operators import refresh as rf
 from vitrine.sources.schemas import COLLECTION_COLUMNS, COLLECTION_SCHEMA, VIEW_COLUMNS, VIEW_SCHEMA
-from vitrine.sources.tables import (empty_table, materialize, read_table, read_version_before,
+from vitrine.sources.tables import (empty_table, materialize, read_all_before, read_table, read_version_before,
                                     write_version)
 from vitrine.streaming import replication as rp
 
 VIEW_TABLE = "product_view"
 COLLECTION_TABLE = "product_collection"
-MODELS = "models/word2vec"
-# Refit when more than this share of the touched documents' tokens is unknown to the model.
-REFIT_SHARE = 0.5
+MODELS = "models/tokens"
 VALUE_TABLES = {"catalog_product_entity_varchar": "varchar", "catalog_product_entity_text": "text",
                 "catalog_product_entity_int": "int", "catalog_product_entity_decimal": "decimal",
                 "catalog_product_entity_datetime": "datetime"}
@@ -69,18 +66,15 @@ def catalog_from_replicas(state: DataFrame, metadata_root: str) -> dict[str, Dat
 
 
 def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
-                  now: dt.datetime | None = None, refit_share: float = REFIT_SHARE) -> None:
+                  now: dt.datetime | None = None) -> None:
     """One trigger: replicate, re-assemble what changed, refresh the view and stale vectors.
 
     The first trigger assembles every product. Later triggers re-assemble only the products
     this batch's changes touched (entity, value, link and vote rows are all keyed by
     product, and the metadata tables are fixed), update or soft-delete just those keys, and
-    carry every other row of the view and the collection forward unchanged. When more than
-    ``refit_share`` of the touched documents' tokens are unknown to the current model, a new
-    model is fitted on every product and all vectors are recomputed, because vectors of
-    different fits are not comparable.
+    carry every other row of the view and the collection forward unchanged.
     """
-    from vitrine.plans.embeddings import load_latest_model, save_model
+    from vitrine.plans.embeddings import save_model
     from vitrine.plans.refresh import check_keys
     spark = raw.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -113,18 +107,11 @@ def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
     stale = materialize(rf.stale_products(products, previous))
     model = None
     if not stale.isEmpty():
-        model = load_latest_model(spark, f"{out}/{MODELS}")
-        if model is None:
-            model = em.fit_embeddings(products)
-            save_model(model, f"{out}/{MODELS}")
-        elif touched is not None and em.unseen_share(products, model) > refit_share:
-            everything = materialize(em.with_tokens(view.select(*VIEW_COLUMNS)))
-            model = em.fit_embeddings(everything)
-            save_model(model, f"{out}/{MODELS}")
-            rebuilt = (em.embed_documents(everything, model)
-                       .withColumn("embeddings_updated_at", ntz(now)).select(*COLLECTION_COLUMNS))
-            write_version(rebuilt, collection_path, version=batch_id, sort_within=["product_id"])
-            return
+        models = f"{out}/{MODELS}"
+        known = read_all_before(spark, models, batch_id, em.MODEL_DDL)
+        learned = em.fit_embeddings(products) if known is None else em.learn_new_tokens(products, known)
+        learned = save_model(learned, models, version=batch_id)
+        model = learned if known is None else known.unionByName(learned)
     refreshed = (em.refresh_embeddings(products, previous, stale, model, now) if model is not None else
                  products.drop("tokens").join(
                      previous.select("product_id", "product_embeddings", "embeddings_updated_at"),
