@@ -28,29 +28,33 @@ class LineIndex:
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], LINES))
         places = vectors @ self.lines
         self.order = np.argsort(places, 0).T.copy()
-        self.sorted = np.take_along_axis(places.T, self.order, 1)
         self.count = len(vectors)
+        # All lines lie end to end in one sorted array, so one lookup finds a place on each of them.
+        gap = 4 * np.sqrt((self.lines ** 2).sum(0).max()) + 16
+        self.starts = np.arange(LINES) * gap
+        self.sorted = (np.take_along_axis(places.T, self.order, 1) + self.starts[:, None]).ravel()
+        self.order = self.order.ravel()
 
     def search(self, query: np.ndarray, k: int, distances) -> np.ndarray:
         """Rows to choose the ``k`` nearest from; ``distances`` gives exact distances of rows."""
-        place = query @ self.lines
-        low = high = np.array([np.searchsorted(s, p) for s, p in zip(self.sorted, place)])
+        place = query @ self.lines + self.starts
+        low = high = np.searchsorted(self.sorted, place)
         hits, known = np.zeros(self.count, np.int64), np.zeros(self.count, bool)
-        near, reach = np.empty(0), FIRST_REACH
+        rows, near, reach = np.empty(0, np.int64), np.empty(0), FIRST_REACH
         while True:
             half = WINDOW * reach
-            wider_low = np.array([np.searchsorted(s, p - half) for s, p in zip(self.sorted, place)])
-            wider_high = np.array([np.searchsorted(s, p + half, "right") for s, p in zip(self.sorted, place)])
-            wider_low, wider_high = np.minimum(wider_low, low), np.maximum(wider_high, high)
-            new = [o[a:b] for o, a, b in zip(self.order, wider_low, low)]
-            new += [o[a:b] for o, a, b in zip(self.order, high, wider_high)]
+            wider_low = np.searchsorted(self.sorted, place - half)
+            wider_high = np.searchsorted(self.sorted, place + half, "right")
+            new = [self.order[a:b] for a, b in zip(wider_low, low)]
+            new += [self.order[a:b] for a, b in zip(high, wider_high)]
             hits += np.bincount(np.concatenate(new), minlength=self.count)
             low, high = wider_low, wider_high
             found = np.flatnonzero((hits >= COLLISIONS) & ~known)
             known[found] = True
-            near = np.concatenate([near, distances(found)])
+            rows, near = np.concatenate([rows, found]), np.concatenate([near, distances(found)])
             if (near <= reach).sum() >= k or reach > 2:
-                return np.flatnonzero(known)
+                # Rounding of distances must not decide between rows that are equally near.
+                return rows if len(rows) <= k else rows[near <= np.partition(near, k - 1)[k - 1] + 1e-6]
             reach *= WIDENING
 
 
