@@ -9,6 +9,7 @@ from tests.oracle import compare, duck
 from vitrine.operators import changes as ch
 from vitrine.plans import changes as jobs
 from vitrine.plans import changes_sql as sql
+from vitrine.sources.tables import read_table
 
 QUERIES = ["parse_change_events", "filter_change_tables", "route_change_topics", "drop_tombstones",
            "quarantine_changes", "apply_changes", "decimal_value_replica", "view_replica_from_changes",
@@ -108,3 +109,14 @@ def test_routes_and_dead_letters_are_written(spark, sample_root, scratch):
     dead = spark.read.parquet(f"{scratch}/dead/v=0")
     assert dead.count() == verdicts.where("NOT good").count()
     assert dead.where("reason IS NULL").count() == 0
+
+
+def test_changes_without_a_commit_time_touch_their_product(spark, sample_root):
+    """One made-up message whose source names its place in the log but no time."""
+    value = ('{"before":null,"after":{"entity_id":7,"sku":"made-up"},"op":"u","ts_ms":1,'
+             '"source":{"file":"log.1","pos":5,"row":0}}')
+    log = read_table(spark, sample_root, "change_log")
+    raw = spark.createDataFrame([("shopdb.catalog.catalog_product_entity", 0, 1, '{"entity_id":7}', value, None)],
+                                log.schema)
+    assert [r.product_id for r in ch.touched_products(raw).collect()] == [7]
+    assert ch.touched_products(raw, 0).isEmpty()

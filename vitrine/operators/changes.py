@@ -332,13 +332,17 @@ def dead_letter_summary(raw: DataFrame) -> DataFrame:
                  F.max("ingested_at").alias("last_ingested_at")))
 
 
-def touched_products(raw: DataFrame, since_ms: int) -> DataFrame:
-    """Products whose rows a change touched at or after ``since_ms`` (commit time)."""
+def touched_products(raw: DataFrame, since_ms: int | None = None) -> DataFrame:
+    """Products whose rows a change touched at or after ``since_ms`` (commit time).
+
+    Without ``since_ms`` every change counts, also one that carries no commit time.
+    """
+    recent = F.lit(True) if since_ms is None else F.col("source_ts_ms") >= since_ms
     table = topic_table(F.col("topic"))
     pid_col = F.lit(None).cast("string")
     for name, column in PRODUCT_COLUMNS.items():
         pid_col = F.when(table == name, F.lit(column)).otherwise(pid_col)
-    events = (good_events(raw).where(F.col("source_ts_ms") >= since_ms)
+    events = (good_events(raw).where(recent)
               .withColumn("pid_col", pid_col).where(F.col("pid_col").isNotNull()))
     def image_pid(image: str) -> Column:
         pid = F.lit(None).cast("bigint")

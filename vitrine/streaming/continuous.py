@@ -88,7 +88,7 @@ def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
         touched = None
         current = empty_table(spark, VIEW_SCHEMA)
     else:
-        touched = materialize(ch.touched_products(raw, 0).select("product_id"))
+        touched = materialize(ch.touched_products(raw).select("product_id"))
     snapshot = materialize(cat.assemble_product_view(catalog, products=touched))
     check_keys(snapshot)
     if touched is None:
