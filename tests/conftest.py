@@ -34,6 +34,11 @@ def small_root():
     return _root("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_root():
+    return _root("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_root():
     return _root("odd")

@@ -6,6 +6,7 @@ from tests.oracle import compare
 from vitrine.operators import similarity as sim
 from vitrine.plans import similarity as jobs
 from vitrine.plans import similarity_sql as sql
+from vitrine.sources.tables import read_table
 
 QUERIES = ["normalize_vectors", "vectors_to_arrays", "quantize_vectors", "bulk_recommendations",
            "recommendations_live_only", "catalog_recommendations_exact", "shared_vector_top_k"]
@@ -85,8 +86,79 @@ def test_index_probing_blocks_do_not_change_results(spark, sample_root, monkeypa
     valid = sim.valid_candidates(jobs._vectors(spark, sample_root))
     seeds = valid.withColumnRenamed("cid", "sid")
     index = sim.build_vector_index(valid)
-    whole = sorted(map(tuple, sim.approx_top_k(seeds, index, 20, num_candidates=10 ** 6).collect()))
+    whole = sorted(map(tuple, sim.approx_top_k(seeds, index, 20).collect()))
     monkeypatch.setattr(sim, "SEED_BLOCK_ROWS", 3)
-    blocked = sorted(map(tuple, sim.approx_top_k(seeds, index, 20, num_candidates=10 ** 6, block_rows=4,
-                                                 chunk_rows=2).collect()))
+    blocked = sorted(map(tuple, sim.approx_top_k(seeds, index, 20, block_rows=4).collect()))
     assert whole == blocked and whole
+
+
+def _exact_refit_neighbours(rows, column, k, keep_self):
+    """Best k of each usable row by brute force, as {product_id: [neighbour, ...]}."""
+    usable = [(r.product_id, np.array(r[column], dtype=float)) for r in rows
+              if r[column] and len(r[column]) == 128 and None not in r[column]
+              and np.isfinite(r[column]).all() and any(r[column])]
+    ids = np.array([i for i, _ in usable])
+    unit = np.array([v / np.linalg.norm(v) for _, v in usable])
+    scores = np.round((1 + unit @ unit.T) / 2, 12)
+    return {int(i): [int(j) for j in ids[np.lexsort((ids, -row))] if keep_self or i != j][:k]
+            for i, row in zip(ids, scores)}
+
+
+@pytest.mark.parametrize("root_name", ["sample_root", "odd_root", "large_root"])
+def test_saved_index_answers_from_part_of_the_catalog(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    rows = read_table(spark, root, "refit_vectors").collect()
+    exact = _exact_refit_neighbours(rows, "product_embeddings", 20, keep_self=True)
+    by_sku = {}
+    for r in sorted(rows, key=lambda r: -r.product_id):
+        by_sku[r.product_sku] = r.product_id
+    asked = {r.request_id: by_sku[r.arg] for r in jobs._requests(spark, root).collect()
+             if by_sku.get(r.arg) in exact}
+    found, compared = {}, {}
+    for r in jobs.recommend_from_saved_index(spark, root).collect():
+        found.setdefault(r.request_id, []).append((r["rank"], r.product_id))
+        compared.setdefault(r.request_id, set()).add(r.compared)
+    assert set(found) == set(asked)
+    assert all(sorted(n for n, _ in hits) == list(range(1, len(hits) + 1)) for hits in found.values())
+    recall = np.mean([len(set(exact[s]) & {p for _, p in found[r]}) / len(exact[s]) for r, s in asked.items()])
+    assert recall >= 0.9
+    assert all(len(c) == 1 for c in compared.values())
+    if len(exact) >= 2000:
+        assert np.mean([min(c) for c in compared.values()]) <= len(exact) / 2
+
+
+@pytest.mark.parametrize("root_name", ["sample_root", "odd_root"])
+def test_embedding_drift_is_close_to_brute_force(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    rows = read_table(spark, root, "refit_vectors").collect()
+    before = _exact_refit_neighbours(rows, "previous_embeddings", 20, True)
+    after = _exact_refit_neighbours(rows, "product_embeddings", 20, True)
+    both = [r for r in rows if r.product_id in before and r.product_id in after]
+    old = _exact_refit_neighbours(both, "previous_embeddings", 20, False)
+    new = _exact_refit_neighbours(both, "product_embeddings", 20, False)
+    drift = {r.product_id: r for r in jobs.embedding_drift(spark, root).collect()}
+    assert len(drift) == len(rows)
+    for i, r in drift.items():
+        assert r.status == {(1, 1): "both", (0, 1): "new", (1, 0): "lost", (0, 0): "none"}[i in before, i in after]
+        assert (r.kept is None) == (r.cosine is None) == (r.status != "both")
+    assert np.mean([abs(drift[i].kept - len(set(old[i]) & set(new[i]))) for i in old]) <= 2
+
+
+def test_vectors_with_infinite_elements_are_indexed_but_never_found(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=128).tolist()) for i in range(30)] + [(99, [float("nan")] * 128)]
+    cands = spark.createDataFrame(rows, "cid long, vec array<float>")
+    index = sim.build_vector_index(cands, k=5)
+    assert index.entries.count() == 31
+    found = sim.approx_top_k(cands.withColumnRenamed("cid", "sid"), index, 5, probes=index.cells).collect()
+    assert len(found) == 150 and 99 not in {r.cid for r in found} | {r.sid for r in found}
+
+
+@pytest.mark.parametrize("job", ["approx_similar_products", "catalog_recommendations_approx"])
+def test_approximate_jobs_find_most_exact_neighbours(spark, small_root, job):
+    key, exact_job = {"approx_similar_products": ("request_id", "bulk_recommendations"),
+                      "catalog_recommendations_approx": ("product_id", "catalog_recommendations_exact")}[job]
+    other = "product_id" if key == "request_id" else "neighbor_id"
+    exact = {(r[key], r[other]) for r in getattr(jobs, exact_job)(spark, small_root).select(key, other).collect()}
+    found = {(r[key], r[other]) for r in getattr(jobs, job)(spark, small_root).collect()}
+    assert len(exact & found) >= 0.9 * len(exact)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import compare
 from vitrine.functions import text as tx
 from vitrine.operators import search as se
+from vitrine.operators import similarity as sim
 from vitrine.plans import search as search_jobs
 from vitrine.plans import text as jobs
 from vitrine.plans import text_sql as sql
@@ -117,7 +118,7 @@ def test_stored_index_search_equals_fresh_search(spark, sample_root, scratch):
     from vitrine.operators import documents as docs
     from vitrine.sources.tables import read_table
     doc_terms = search_jobs.document_terms(spark, sample_root)
-    search_jobs.write_text_index(doc_terms, f"{scratch}/text_index", buckets=8)
+    search_jobs.save_text_index(doc_terms, f"{scratch}/text_index", buckets=8)
     queries = docs.search_requests_distinct(read_table(spark, sample_root, "search_requests"))
     stored = search_jobs.search_stored_index(spark, f"{scratch}/text_index", queries)
     n, avgdl = se.corpus_stats(doc_terms)
@@ -126,6 +127,60 @@ def test_stored_index_search_equals_fresh_search(spark, sample_root, scratch):
     assert sorted(map(key, stored.collect())) == sorted(map(key, fresh.collect()))
 
 
+@pytest.mark.parametrize("root_name", ["sample_root", "odd_root"])
+def test_search_of_the_updated_index_equals_a_rebuilt_one(spark, request, root_name):
+    from vitrine.plans.refresh import refresh_product_view
+    root = request.getfixturevalue(root_name)
+    products = refresh_product_view(spark, root).collect()
+    queries = {r.request_id: r.arg for r in
+               spark.read.parquet(f"{root}/search_requests.parquet").where("route = 'search'").collect()}
+    expected = _brute_force_bm25({p.product_id: tx.flatten_document(p.product_properties) for p in products}, queries)
+    named = {p.product_id: (p.product_sku, p.product_name) for p in products}
+    hits = search_jobs.search_updated_index(spark, root).collect()
+    assert len(hits) == len(expected) and hits
+    for r in hits:
+        assert r.score == pytest.approx(expected[(r.request_id, r.product_id)], abs=1e-6)
+        assert (r.product_sku, r.product_name) == named[r.product_id]
+    by_request = {}
+    for r in hits:
+        by_request.setdefault(r.request_id, []).append(r)
+    for rows in by_request.values():
+        rows.sort(key=lambda r: (-r.score, r.product_id))
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_update_flattens_only_changed_documents(spark, scratch, monkeypatch):
+    # Made-up product documents for the test: 1 stays, 2 changes, 3 goes, 4 is new.
+    ddl = "product_id long, product_sku string, product_properties string"
+    old = spark.createDataFrame([(1, "a", '{"x": "red lamp"}'), (2, "b", '{"x": "red chair"}'),
+                                 (3, "c", '{"x": "old"}')], ddl)
+    new = spark.createDataFrame([(1, "a", '{"x": "red lamp"}'), (2, "b", '{"x": "blue chair"}'),
+                                 (4, "d", '{"x": "lamp"}')], ddl)
+    version = search_jobs.save_text_index(se.document_terms(se.flat_documents(old)), f"{scratch}/index", buckets=4)
+    flattened = []
+    flat_documents = se.flat_documents
+
+    def recorded(products):
+        flattened.extend(r.product_id for r in products.collect())
+        return flat_documents(products)
+
+    monkeypatch.setattr(se, "flat_documents", recorded)
+    version = search_jobs.update_text_index(new, f"{scratch}/index", version)
+    assert sorted(flattened) == [2, 4]
+    updated = search_jobs._postings(spark, f"{scratch}/index", version).drop("bucket")
+    rebuilt = se.build_text_index(se.document_terms(flat_documents(new)))
+    assert sorted(map(tuple, updated.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+def test_reindex_describes_both_indexes(spark, sample_root, scratch):
+    text, vector = sorted(search_jobs.reindex_search(spark, sample_root, scratch).collect())
+    summary = search_jobs.index_summary(spark, sample_root).first()
+    assert (text.index_name, text.documents, text.entries, text["keys"], text.dimensions) == \
+        ("text", summary.documents, summary.entries, summary["keys"], None)
+    valid = sim.valid_candidates(spark.read.parquet(f"{sample_root}/product_vectors.parquet")).count()
+    assert (vector.index_name, vector.documents, vector.entries, vector.dimensions) == ("vector", valid, valid, 128)
+
+
 @pytest.mark.parametrize("root_name", ["sample_root", "small_root", "odd_root"])
 def test_both_flatten_paths_agree_on_assembled_documents(spark, request, root_name):
     from vitrine.operators import catalog as cat

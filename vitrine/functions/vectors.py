@@ -23,6 +23,11 @@ def is_valid_vector(vec: Column, dim: int = INDEX_DIM) -> Column:
     return vector_status(vec, dim) == "valid"
 
 
+def is_finite_vector(vec: Column) -> Column:
+    """No element is infinite or not a number."""
+    return F.forall(vec, lambda x: F.abs(x) < float("inf"))
+
+
 def squared_norm(vec: Column) -> Column:
     return F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double"))
 

@@ -6,6 +6,7 @@ that is requested often is scored once; the stored payload is joined after the t
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +14,13 @@ from vitrine.functions import vectors as vx
 from vitrine.operators import documents as docs
 from vitrine.operators import similarity as sim
 from vitrine.session import warehouse_dir
-from vitrine.sources.tables import materialize, read_latest, read_table, write_version
+from vitrine.sources.tables import latest_version, materialize, read_table, write_version
 
 TOP_K = 20
 PAYLOAD = ["product_sku", "product_name", "product_properties", "product_created_at",
            "product_updated_at", "product_deleted_at", "product_embeddings", "embeddings_updated_at"]
 VECTOR_INDEX_DDL = "cell int, product_id bigint, code array<tinyint>, scale float, vector array<float>"
+VECTOR_CELLS_DDL = "cell int, centroid array<double>, entries bigint, probes int"
 
 
 def _vectors(spark, root):
@@ -60,7 +62,7 @@ def _requests(spark, root):
 
 def bulk_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most similar stored products for every logged recommendation request."""
-    vectors = materialize(_vectors(spark, root))
+    vectors = _vectors(spark, root)
     recs = sim.recommend(vectors, _requests(spark, root), TOP_K)
     return (recs.join(vectors.select("product_id", *PAYLOAD), "product_id")
             .select("request_id", "rank", "product_id", *PAYLOAD, "similarity_score"))
@@ -68,7 +70,7 @@ def bulk_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def recommendations_live_only(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations without the seed itself and without soft-deleted products."""
-    vectors = materialize(_vectors(spark, root))
+    vectors = _vectors(spark, root)
     recs = sim.recommend(vectors, _requests(spark, root), TOP_K, exclude_self=True, exclude_deleted=True)
     return recs.select("request_id", "rank", "product_id", "similarity_score")
 
@@ -105,21 +107,103 @@ def vector_index(spark: SparkSession, root: str) -> tuple[sim.VectorIndex, DataF
     return sim.build_vector_index(valid), valid
 
 
-def write_vector_index(index: sim.VectorIndex, table_path: str) -> DataFrame:
+def save_vector_index(index: sim.VectorIndex, table_path: str) -> int:
+    """Write the index as a new version, which ``open_vector_index`` reads, and return its number.
+
+    Entries are sorted by cell over all files, so a cell lies in few of them. The cells go to
+    ``<table>_cells`` under the same number.
+    """
     spark = index.entries.sparkSession
-    write_version(index.entries, table_path, partition_by=["cell"], sort_within=["cell"])
-    return read_latest(spark, table_path, VECTOR_INDEX_DDL)
+    path = write_version(index.entries.repartitionByRange("cell", "product_id"), table_path, sort_within=["cell"])
+    version = int(path.rsplit("=", 1)[1])
+    cells = [(cell, centroid.tolist(), int(size), index.probes)
+             for cell, (centroid, size) in enumerate(zip(index.centroids, index.sizes))]
+    write_version(spark.createDataFrame(cells, VECTOR_CELLS_DDL), f"{table_path}_cells", version=version)
+    return version
+
+
+def open_vector_index(spark: SparkSession, table_path: str, version: int | None = None) -> sim.VectorIndex:
+    """A saved index (the newest version by default), ready to search."""
+    if version is None:
+        version = latest_version(spark, f"{table_path}_cells")
+    cells = (spark.read.schema(VECTOR_CELLS_DDL).parquet(f"{table_path}_cells/v={version}")
+             .orderBy("cell").collect())
+    entries = spark.read.schema(VECTOR_INDEX_DDL).parquet(f"{table_path}/v={version}")
+    return sim.VectorIndex(entries, np.array([c["centroid"] for c in cells]),
+                           np.array([c["entries"] for c in cells]), cells[0]["probes"])
 
 
 def build_vector_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid vectors clustered into cosine cells, codes stored by cell as a new table version."""
     index, _ = vector_index(spark, root)
-    return write_vector_index(index, out or f"{warehouse_dir(spark)}/vector_index")
+    table_path = out or f"{warehouse_dir(spark)}/vector_index"
+    return open_vector_index(spark, table_path, save_vector_index(index, table_path)).entries
+
+
+def refit_vectors(spark: SparkSession, root: str, column: str = "product_embeddings") -> DataFrame:
+    """(cid, vec) of the usable vectors in one column of the table of refitted vectors."""
+    vec = F.col(column)
+    return (read_table(spark, root, "refit_vectors").where(vx.is_valid_vector(vec) & vx.is_finite_vector(vec))
+            .select(F.col("product_id").alias("cid"), vec.alias("vec")))
+
+
+def save_refit_index(spark: SparkSession, root: str, table_path: str) -> int:
+    """Index the refitted vectors, save the index and return its version."""
+    return save_vector_index(sim.build_vector_index(refit_vectors(spark, root)), table_path)
+
+
+def recommend_from_saved_index(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """The 20 most similar products per recommendation request, from an index saved before.
+
+    ``table_path`` names the saved index; without it, one is saved first. ``compared`` is the
+    number of indexed vectors that the request was compared with.
+    """
+    version = None
+    if table_path is None:
+        table_path = f"{warehouse_dir(spark)}/refit_vector_index"
+        version = save_refit_index(spark, root, table_path)
+    index = open_vector_index(spark, table_path, version)
+    seeds = (docs.lookup_by_sku(_requests(spark, root), read_table(spark, root, "refit_vectors"))
+             .where(F.col("product_id").isNotNull()).select("request_id", F.col("product_id").alias("sid")))
+    asked = sim.seed_vectors(seeds.withColumnRenamed("sid", "seed"), refit_vectors(spark, root))
+    top = sim.approx_top_k(asked, index, TOP_K, count_compared=True)
+    return seeds.join(top, "sid").select("request_id", "rank", F.col("cid").alias("product_id"),
+                                         F.col("score").alias("similarity_score"), "compared")
+
+
+def embedding_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far a refit moved each product's vector, and how many of its 20 neighbours stayed.
+
+    Products are compared with those that have a usable vector before and after the refit.
+    Neighbours come from an index of each column, so ``kept`` is close to the exact number.
+    """
+    def usable(column):
+        return F.coalesce(vx.is_valid_vector(F.col(column)) & vx.is_finite_vector(F.col(column)), F.lit(False))
+
+    rows = read_table(spark, root, "refit_vectors")
+    before, after = usable("previous_embeddings"), usable("product_embeddings")
+    status = (F.when(before & after, "both").when(after, "new").when(before, "lost").otherwise("none"))
+    judged = rows.withColumn("status", status)
+    both = materialize(judged.where("status = 'both'"))
+
+    def neighbours(column):
+        cands = both.select(F.col("product_id").alias("cid"), F.col(column).alias("vec"))
+        top = sim.approx_top_k(cands.withColumnRenamed("cid", "sid"),
+                               sim.build_vector_index(cands, k=TOP_K + 1, target_recall=0.98), TOP_K + 1)
+        return sim.without_seed(top, TOP_K).select("sid", "cid")
+
+    kept = (neighbours("previous_embeddings").join(neighbours("product_embeddings"), ["sid", "cid"])
+            .groupBy(F.col("sid").alias("product_id")).agg(F.count(F.lit(1)).cast("int").alias("kept")))
+    a, b = F.col("previous_embeddings"), F.col("product_embeddings")
+    moved = F.when(F.col("status") == "both", vx.dot(a, b) / (vx.l2_norm(a) * vx.l2_norm(b)))
+    return (judged.join(kept, "product_id", "left")
+            .select("product_id", "status", moved.alias("cosine"),
+                    F.when(F.col("status") == "both", F.coalesce("kept", F.lit(0))).alias("kept")))
 
 
 def approx_similar_products(spark: SparkSession, root: str) -> DataFrame:
     """About the 20 most similar products per recommendation request, from a bounded pool."""
-    vectors = materialize(_vectors(spark, root))
+    vectors = _vectors(spark, root)
     index = sim.build_vector_index(sim.valid_candidates(vectors))
     recs = sim.recommend(vectors, _requests(spark, root), TOP_K, index=index)
     return recs.select("request_id", "product_id", "similarity_score", "rank")
