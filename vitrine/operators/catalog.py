@@ -1,7 +1,8 @@
 """Assembling the entity-attribute-value catalog into product documents.
 
-Everything here is a join or a grouping keyed by product: the five metadata tables are
-small and fixed in size, so they are broadcast, and the growing tables (values, links,
+Everything here is a join or a grouping keyed by product: attributes and attribute sets are few,
+so they are broadcast (option labels and category names grow with the shop, so Spark decides by
+their size), and the growing tables (values, links,
 votes) are aggregated to one row per product before the final star join, which keeps the
 view free of fan-out. Product documents are typed structs until the last step, where
 ``to_json`` writes them with keys in the catalog database's order: by length, then bytes.
@@ -156,7 +157,7 @@ def multiselect_option_labels(attribute_options: DataFrame, metadata: DataFrame,
 
 
 def option_label_maps(labels: DataFrame) -> DataFrame:
-    """One row per attribute with a map from option id to label (fixed-size metadata)."""
+    """One row per attribute with a map from option id to label."""
     return (labels.groupBy("attribute_id")
             .agg(F.map_from_entries(F.collect_list(
                 F.struct(F.col("option_id").cast("bigint"), F.col("label")))).alias("option_map")))
@@ -180,7 +181,7 @@ def decode_multiselect_values(values: DataFrame, attributes: DataFrame,
     """
     return (values.where(F.col("backend_type") == "text")
             .join(_multiselect_attributes(attributes), "attribute_id", "left_semi")
-            .join(F.broadcast(option_label_maps(labels)), "attribute_id", "left")
+            .join(option_label_maps(labels), "attribute_id", "left")
             .select("value_id", "entity_id", "attribute_id",
                     decoded_labels(F.col("value"), F.col("option_map")).alias("labels")))
 
@@ -195,7 +196,7 @@ def product_attribute_values(values: DataFrame, metadata: DataFrame, labels: Dat
                  decoded_labels(F.col("value"), F.col("option_map"))).otherwise(F.array("value"))
     keep = ~((F.size("arr") == 1) & F.get("arr", 0).isNull())
     return (values.join(meta, "attribute_id")
-            .join(F.broadcast(option_label_maps(labels)), "attribute_id", "left")
+            .join(option_label_maps(labels), "attribute_id", "left")
             .withColumn("arr", arr).where(keep)
             .groupBy("entity_id", "attribute_id")
             .agg(F.max_by(F.struct(F.col("attribute_code"), F.col("arr")), F.col("value_id"))
@@ -221,23 +222,31 @@ def _sort_by_length_then_bytes(entries: Column) -> Column:
 
 
 def attribute_descriptors(attribute_values: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per product, a map from attribute code to its eleven-key descriptor struct.
+    """Per product, a map from attribute code to its eleven-key descriptor struct, and its name.
 
-    Of several attributes with one code, the one with the smallest id is described.
+    Of several attributes with one code, the one with the smallest id is described; a product
+    without any described attribute has a null map. ``name_value`` is the first element of the
+    ``name`` value with the smallest attribute id.
     """
     chosen = metadata.groupBy("attribute_code").agg(F.min("attribute_id").alias("attribute_id"))
-    meta = F.broadcast(metadata.join(chosen.select("attribute_id"), "attribute_id").drop("attribute_code"))
+    meta = metadata.join(chosen.select("attribute_id"), "attribute_id").drop("attribute_code")
+    meta = F.broadcast(meta.withColumn("described", F.lit(True)))
     fields = [_value_variant(F.col("value")).alias("value")] + [F.col(k) for k in DESCRIPTOR_KEYS[1:]]
     entry = F.struct(F.col("attribute_code").alias("key"), F.struct(*fields).alias("value"))
-    return (attribute_values.join(meta, "attribute_id")
+    entries = F.collect_list(F.when(F.col("described"), entry))
+    is_name = F.col("attribute_code") == "name"
+    return (attribute_values.join(meta, "attribute_id", "left")
             .groupBy("entity_id")
-            .agg(F.map_from_entries(_sort_by_length_then_bytes(F.collect_list(entry)))
-                 .alias("attributes")))
+            .agg(entries.alias("entries"),
+                 F.min_by(F.get("value", F.lit(0)), F.when(is_name, F.col("attribute_id"))).alias("name_value"))
+            .select("entity_id", "name_value",
+                    F.when(F.size("entries") > 0, F.map_from_entries(_sort_by_length_then_bytes(F.col("entries"))))
+                    .alias("attributes")))
 
 
 def attribute_map(attribute_values: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per product, attribute code -> descriptor as JSON text (nulls written as JSON null)."""
-    return (attribute_descriptors(attribute_values, metadata)
+    return (attribute_descriptors(attribute_values, metadata).where(F.col("attributes").isNotNull())
             .select("entity_id", F.transform_values(
                 "attributes", lambda k, v: F.to_json(v, {"ignoreNullFields": "false"}))
                 .alias("attributes")))
@@ -260,7 +269,7 @@ def product_category_names(category_links: DataFrame, category_names: DataFrame,
                    "left_semi")
              .select(F.col("entity_id").alias("category_id"), "value_id", F.col("value").alias("name")))
     entry = F.struct(F.col("category_id"), F.col("entity_id"), F.col("value_id"), F.col("name"))
-    return (category_links.join(F.broadcast(names), "category_id")
+    return (category_links.join(names, "category_id")
             .groupBy("product_id")
             .agg(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["name"])
                  .alias("categories")))
@@ -371,9 +380,8 @@ def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT
     lookups = lookups or metadata_lookups(catalog, store_id)
     product_sets, metadata, labels = lookups["product_sets"], lookups["metadata"], lookups["labels"]
     values = default_store_values(catalog["product_values"], attrs, store_id)
-    pav = product_attribute_values(values, metadata, labels)
-    names = (pav.where(F.col("attribute_code") == "name")
-             .groupBy("entity_id").agg(F.min_by(F.get("value", F.lit(0)), "attribute_id").alias("name_value")))
+    # One shuffle by product serves both groupings of the values and the join to the products.
+    pav = product_attribute_values(values.repartition("entity_id"), metadata, labels)
     described = attribute_descriptors(pav, metadata)
     categories = product_category_names(catalog["category_links"], catalog["category_names"],
                                         attrs, sets, store_id).withColumnRenamed("product_id", "entity_id")
@@ -391,7 +399,6 @@ def assemble_product_view(catalog: dict[str, DataFrame], store_id: int = DEFAULT
     )
     view = (catalog["product_entities"]
             .join(F.broadcast(product_sets), "attribute_set_id")
-            .join(names, "entity_id", "left")
             .join(described, "entity_id", "left")
             .join(categories, "entity_id", "left")
             .join(ratings, "entity_id", "left")
