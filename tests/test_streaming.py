@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import compare
@@ -93,3 +94,60 @@ def test_later_triggers_add_tokens_and_keep_vectors(spark, sample_root, scratch)
     first, second = (spark.read.schema(MODEL_DDL).parquet(f"{scratch}/run/{ct.MODELS}/v={v}") for v in (0, 1))
     assert second.count() > 0
     assert first.join(second, "token").isEmpty()
+
+
+def _message(table, op, row, pos, key="after"):
+    """A change message without a commit time, made up for the test."""
+    import json
+    value = {"before": None, "after": None, "op": op, "source": {"file": "log.9", "pos": pos}}
+    value[key] = row
+    return (f"shop.{table}", 0, 10 ** 9 + pos, str(pos), json.dumps(value), None)
+
+
+def test_changed_labels_reach_the_documents_and_no_intermediate_table_stays(spark, small_root, scratch):
+    import datetime as dt
+    from vitrine.sources.schemas import SCHEMAS, VIEW_SCHEMA
+    from vitrine.sources.tables import read_catalog
+    from vitrine.streaming import continuous as ct
+    tables = f"{spark.conf.get('spark.checkpoint.dir')}/tables"
+    before = set(os.listdir(tables)) if os.path.isdir(tables) else set()
+    ct.refresh_batch(read_table(spark, small_root, "change_log"), 0, small_root, f"{scratch}/run", dt.datetime(2025, 7, 1))
+    view = read_latest(spark, f"{scratch}/run/{ct.VIEW_TABLE}", VIEW_SCHEMA).collect()
+    options = read_catalog(spark, small_root)["attribute_options"].where("store_id = 0 AND length(label) > 5").collect()
+    used = next(o for o in options if any(f'"{o.label}"' in p.product_properties for p in view))
+    change = _message("eav_attribute_option_value", "u", {"value_id": 10 ** 6, "option_id": used.option_id,
+                                                          "store_id": 0, "value": "Renamed for the test"}, 1)
+    ct.refresh_batch(spark.createDataFrame([change], SCHEMAS["change_log"]), 1, small_root, f"{scratch}/run",
+                     dt.datetime(2025, 7, 2))
+    after = read_latest(spark, f"{scratch}/run/{ct.VIEW_TABLE}", VIEW_SCHEMA).collect()
+    assert any("Renamed for the test" in p.product_properties for p in after)
+    assert len(after) == len(view)
+    assert set(os.listdir(tables)) == before
+
+
+@pytest.mark.parametrize("root_name", ["sample_root", "odd_root"])
+def test_relabelled_products_equal_two_full_assemblies(spark, request, root_name, scratch):
+    import json
+    from vitrine.operators import catalog as cat
+    from vitrine.operators import changes as ch
+    from vitrine.sources.tables import read_catalog
+    root = request.getfixturevalue(root_name)
+    raw = read_table(spark, root, "option_changes")
+    options = {r.option_id: r.attribute_id for r in
+               ch.replica(raw, ch.OPTION_TABLE, "option_id int, attribute_id int").collect()}
+    labels = [(r.option_id, options[r.option_id], r.store_id, r.value) for r in
+              ch.replica(raw, ch.LABEL_TABLE, "value_id long, option_id int, store_id int, value string").collect()
+              if r.option_id in options]
+    catalog = read_catalog(spark, root)
+    new_options = spark.createDataFrame(labels, catalog["attribute_options"].schema)
+    documents = [{r.product_id: json.loads(r.product_properties) for r in cat.assemble_product_view(c).collect()}
+                 for c in (catalog, {**catalog, "attribute_options": new_options})]
+    expected = {}
+    for i, new in documents[1].items():
+        if (old := documents[0][i]) != new:
+            a, b = old["product_attributes"] or {}, new["product_attributes"] or {}
+            expected[i] = (new, sorted((c for c in a.keys() | b.keys() if c not in a or c not in b or a[c] != b[c]),
+                                       key=str.encode))
+    found = jobs.relabel_products(spark, root, out=f"{scratch}/options").collect()
+    assert {r.product_id: (json.loads(r.product_properties), r.changed) for r in found} == expected and expected
+    assert len(found) == len(expected)

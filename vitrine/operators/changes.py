@@ -27,6 +27,10 @@ CAPTURED_TABLES = [
     "catalog_products_mview",
 ]
 
+# The tables that hold select options and their labels.
+OPTION_TABLE = "eav_attribute_option"
+LABEL_TABLE = "eav_attribute_option_value"
+
 # Primary-key column of each captured table's row image.
 PRIMARY_KEYS = {
     "catalog_product_entity": "entity_id",
@@ -37,6 +41,7 @@ PRIMARY_KEYS = {
     "catalog_product_entity_datetime": "value_id",
     "catalog_category_product": "entity_id",
     "rating_option_vote": "vote_id",
+    "eav_attribute_option": "option_id",
     "eav_attribute_option_value": "value_id",
     "catalog_products_mview": "product_id",
 }
@@ -332,6 +337,13 @@ def dead_letter_summary(raw: DataFrame) -> DataFrame:
                  F.max("ingested_at").alias("last_ingested_at")))
 
 
+def touched_options(raw: DataFrame) -> DataFrame:
+    """Distinct ``option_id``s whose labels a change touched."""
+    ids = [F.get_json_object(image, "$.option_id").try_cast("bigint") for image in ("after_row", "before_row")]
+    return (table_events(raw, LABEL_TABLE).select(F.explode(F.array_compact(F.array(*ids))).alias("option_id"))
+            .distinct())
+
+
 def touched_products(raw: DataFrame, since_ms: int | None = None) -> DataFrame:
     """Products whose rows a change touched at or after ``since_ms`` (commit time).
 

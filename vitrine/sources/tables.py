@@ -8,6 +8,8 @@ write leaves the previous version intact, and readers always pick the newest com
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +139,27 @@ def write_version(df: DataFrame, table_path: str, version: int | None = None,
     return path
 
 
+# Tables that ``materialize`` made since the innermost ``temporary_tables`` block began.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove the tables that ``materialize`` makes inside the block when it ends.
+
+    For jobs that run again and again and write their results as table versions.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            fs, jpath = _fs(spark, path)
+            fs.delete(jpath, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared checkpoint folder and read it back.
 
@@ -145,6 +168,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -2,11 +2,13 @@
 
 Every trigger (five minutes by default) merges the new change events into the replica
 state, rebuilds the catalog tables the view needs from the live replicas (product rows,
-the five value tables, category links and votes; the fixed-size metadata tables come from
-the catalog folder), re-assembles the products the trigger's changes touched, refreshes
+the five value tables, category links and votes; the metadata tables come from the catalog
+folder, with captured option labels in place of its own), re-assembles the products that the
+trigger's changes touched or whose option labels changed, refreshes
 those keys of the stored view and gives stale products new vectors. The token model is fitted
 on the first trigger; later triggers add the tokens it lacks and leave its vectors as they are.
 All outputs are versioned by batch id, so a retried trigger rewrites its own versions.
+Intermediate tables are removed when the trigger ends.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from vitrine.operators import catalog as cat
 from vitrine.operators import changes as ch
 from vitrine.operators import embeddings as em
 from vitrine.operators import refresh as rf
+from vitrine.operators.relabel import products_with_options
 from vitrine.sources.schemas import COLLECTION_COLUMNS, COLLECTION_SCHEMA, VIEW_COLUMNS, VIEW_SCHEMA
 from vitrine.sources.tables import (empty_table, materialize, read_all_before, read_table, read_version_before,
-                                    write_version)
+                                    temporary_tables, write_version)
 from vitrine.streaming import replication as rp
 
 VIEW_TABLE = "product_view"
@@ -37,8 +40,23 @@ def _rows(live: DataFrame, table: str, ddl: str) -> DataFrame:
     return live.where(F.col("table_name") == table).select(F.from_json("row", ddl).alias("r")).select("r.*")
 
 
+def captured_options(state: DataFrame, options: DataFrame) -> DataFrame:
+    """The catalog's option labels, with those captured from the stream in their place.
+
+    Captured rows lack the attribute of their option, which comes from ``options``. A label
+    whose captured row was deleted is gone.
+    """
+    rows = (state.where(F.col("table_name") == ch.LABEL_TABLE)
+            .select("op", F.from_json("row", "option_id int, store_id int, value string").alias("r"))
+            .select("op", "r.*"))
+    attribute = options.select("option_id", "attribute_id").distinct()
+    live = (rows.where(F.col("op") != "d").join(attribute, "option_id")
+            .select("option_id", "attribute_id", "store_id", F.col("value").alias("label")))
+    return options.join(rows, ["option_id", "store_id"], "left_anti").select(*live.columns).unionByName(live)
+
+
 def catalog_from_replicas(state: DataFrame, metadata_root: str) -> dict[str, DataFrame]:
-    """Catalog tables rebuilt from the live replica rows plus the fixed metadata tables."""
+    """Catalog tables rebuilt from the live replica rows plus the metadata tables."""
     spark = state.sparkSession
     live = state.where(F.col("op") != "d")
     entities = _rows(live, "catalog_product_entity",
@@ -60,6 +78,7 @@ def catalog_from_replicas(state: DataFrame, metadata_root: str) -> dict[str, Dat
     catalog = {name: read_table(spark, metadata_root, name)
                for name in ["attribute_sets", "set_attributes", "attributes", "attribute_options",
                             "category_names"]}
+    catalog["attribute_options"] = captured_options(state, catalog["attribute_options"])
     catalog.update(product_entities=entities, product_values=values, category_links=links,
                    rating_votes=votes)
     return catalog
@@ -70,10 +89,15 @@ def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
     """One trigger: replicate, re-assemble what changed, refresh the view and stale vectors.
 
     The first trigger assembles every product. Later triggers re-assemble only the products
-    this batch's changes touched (entity, value, link and vote rows are all keyed by
-    product, and the metadata tables are fixed), update or soft-delete just those keys, and
-    carry every other row of the view and the collection forward unchanged.
+    this batch's changes touched (entity, value, link and vote rows are all keyed by product)
+    and those that list an option whose label changed, update or soft-delete just those keys,
+    and carry every other row of the view and the collection forward unchanged.
     """
+    with temporary_tables(raw.sparkSession):
+        _refresh(raw, batch_id, metadata_root, out, now)
+
+
+def _refresh(raw: DataFrame, batch_id: int, metadata_root: str, out: str, now: dt.datetime | None) -> None:
     from vitrine.plans.embeddings import save_model
     from vitrine.plans.refresh import check_keys
     spark = raw.sparkSession
@@ -88,7 +112,11 @@ def refresh_batch(raw: DataFrame, batch_id: int, metadata_root: str, out: str,
         touched = None
         current = empty_table(spark, VIEW_SCHEMA)
     else:
-        touched = materialize(ch.touched_products(raw).select("product_id"))
+        touched = ch.touched_products(raw).select("product_id")
+        options = materialize(ch.touched_options(raw))
+        if not options.isEmpty():
+            touched = touched.union(products_with_options(catalog, options)).distinct()
+        touched = materialize(touched)
     snapshot = materialize(cat.assemble_product_view(catalog, products=touched))
     check_keys(snapshot)
     if touched is None:

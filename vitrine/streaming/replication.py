@@ -1,7 +1,7 @@
 """Keyed replicas of the captured tables, maintained from the change stream.
 
 The state of all replicas is one table keyed by (target, pk) holding the winning event per
-key, deletes included, so a late or replayed older event can never bring a key back. Each
+key, deletes included (with the row they removed), so a late or replayed older event can never bring a key back. Each
 micro-batch re-decides only the keys it carries, with the same ``max_by`` rule, and writes
 the result as state version ``batch_id``: a retried batch rewrites the same
 version, and a restarted query resumes from its checkpoint, so no change is lost or applied
@@ -49,7 +49,8 @@ def batch_events(raw: DataFrame, allow: list[str] | None = None) -> tuple[DataFr
             .where(F.col("pk").isNotNull())
             .select(ch.target_name(F.col("topic")).alias("target"), "pk",
                     ch.topic_table(F.col("topic")).alias("table_name"), "op",
-                    F.col("after_row").alias("row"), "source_file", "source_pos", "source_row",
+                    F.when(F.col("op") == "d", F.col("before_row")).otherwise(F.col("after_row")).alias("row"),
+                    "source_file", "source_pos", "source_row",
                     "partition", "offset"))
     return good, dead
 
