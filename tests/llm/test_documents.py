@@ -123,6 +123,20 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert {r.doc_id for r in clean} == {None, 2, 3, 4, 5}
 
 
+def test_short_benchmark_items_with_any_words_replaced(spark):
+    items = {n: [f"item{n}word{k}" for k in range(n)] for n in (1, 2, 3, 4, 5, 6, 7, 10, 15, 16)}
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    rows, expected = [], set()
+    for n, words in items.items():
+        for gone in itertools.combinations(range(n), n // 5):
+            expected.add((len(rows), n))
+            rows.append(" ".join(["before", *("other" if k in gone else w for k, w in enumerate(words)), "after"]))
+        rows.append(" ".join(["before", *["other"] * (n // 5 + 1), *words[n // 5 + 1:], "after"]))
+    found = decontamination.find_benchmark_passages(frame(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
+    assert {(r.matched, r.compared, r.word) for r in found} == {(n - n // 5, n, 1) for n in items}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [text(k % 150, 5 + k % 40) for k in range(400)] + [None, "", "ü"]
     found = sharding.shard_documents(frame(spark, texts), shards=7).collect()

@@ -7,7 +7,10 @@ hit is checked word by word around the place where both agree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,36 +20,62 @@ from pyspark.sql import functions as F
 from vitrine.llm.bits import bit_table, is_set
 from vitrine.llm.words import mix64, pieces, split_words
 
-# Words that a seed reads. Whichever 4 of 20 words are replaced, one of these seeds still fits.
+# Words that a seed reads. Whichever 4 of 20 words are replaced, one of these seeds still fits; the
+# same holds for a fifth of 17 to 19 words.
 MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 8, 9), (0, 1, 2, 4, 5, 6))
+MASKED = 17
 SPAN = 20
 TABLE_BITS = 1 << 26
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def spaced_seeds(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+@cache
+def masks_for(run: int, share: float) -> tuple[tuple[int, ...], ...]:
+    """Masks of which one fits wherever ``run`` words agree in at least ``share`` of their places.
+
+    Short runs are cut into two blocks more than words may be replaced, so two blocks stay intact,
+    and every pair of blocks is a mask.
+    """
+    if run >= MASKED:
+        return MASKS
+    blocks = run - math.ceil(share * run) + 2
+    cuts = [run * k // blocks for k in range(blocks + 1)]
+    parts = [range(a, b) for a, b in zip(cuts, cuts[1:])]
+    pairs = {tuple(at - read[0] for at in read) for read in ((*a, *b) for a, b in combinations(parts, 2)) if read}
+    # A mask that reads all words of another one finds nothing more.
+    return tuple(sorted(m for m in pairs if not any(set(o) < set(m) for o in pairs)))
+
+
+def spaced_seeds(hashes: np.ndarray, first: np.ndarray, masks: Iterable[tuple[int, ...]]
+                 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the seeds and where they begin; ``first`` holds each row's first word."""
-    for number, mask in enumerate(MASKS):
+    ends = np.repeat(first[1:], np.diff(first))
+    for mask in masks:
         count = max(0, len(hashes) - mask[-1])
         seed = np.zeros(count, np.uint64)
         for at in mask:
-            seed = mix64(seed + hashes[at:at + count], number)
-        ends = np.repeat(first[1:], np.diff(first))[:count]
-        inside = np.flatnonzero(np.arange(count) + mask[-1] < ends)
-        yield seed[inside], inside
+            seed *= _STEP
+            seed += hashes[at:at + count]
+        inside = np.flatnonzero(np.arange(count) + mask[-1] < ends[:count])
+        yield mix64(seed[inside], sum(1 << at for at in mask)), inside
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds of benchmark items with the item's words and the seed's place."""
+def _item_seeds(batches: Iterator[pa.RecordBatch], span: int, share: float) -> Iterator[pa.RecordBatch]:
+    """Seeds of benchmark items with the item's words, the seed's place and the length compared."""
     for batch in batches:
         words = split_words(batch.column("text"), lower=True)
         ids = batch.column("item_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
-        text = words.hash.astype(np.uint32)
-        for seed, at in spaced_seeds(words.hash, words.first):
-            row = words.row[at]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seed.view(np.int64)), pa.array(ids[row]), pa.array(at - words.first[row], pa.int32()),
-                 pa.array([text[a:b].tobytes() for a, b in zip(words.first[row], words.first[row + 1])], pa.binary())],
-                names=["seed", "item_id", "item_at", "item_words"])
+        text, runs = words.hash.astype(np.uint32), np.minimum(np.diff(words.first), span)
+        for run in np.unique(runs[runs > 0]).tolist():
+            for seed, at in spaced_seeds(words.hash, words.first, masks_for(run, share)):
+                own = runs[words.row[at]] == run
+                seed, at = seed[own], at[own]
+                row = words.row[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(seed.view(np.int64)), pa.array(ids[row]), pa.array(at - words.first[row], pa.int32()),
+                     pa.array([text[a:b].tobytes() for a, b in zip(words.first[row], words.first[row + 1])], pa.binary()),
+                     pa.array(np.full(len(at), run), pa.int32())],
+                    names=["seed", "item_id", "item_at", "item_words", "run"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], span: int, share: float) -> Iterator[pa.RecordBatch]:
@@ -80,12 +109,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = S
     A pair is returned if, somewhere, ``span`` words in a row (all words of a shorter item) agree
     in at least ``share`` of their places, regardless of A-Z case. Returns ``doc_id``,
     ``item_id``, ``matched`` words of ``compared`` ones and the first ``word`` of the best place.
-    Null and empty texts, items of fewer than 7 words and rows without an id give no pair; repeated
-    rows give one.
+    Items of fewer than 5 words must occur unchanged. Null and empty texts and rows without an id
+    give no pair; repeated rows give one.
     """
     spark = docs.sparkSession
     items = (benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-             .mapInArrow(_item_seeds, "seed long, item_id long, item_at int, item_words binary"))
+             .mapInArrow(lambda batches: _item_seeds(batches, span, share),
+                         "seed long, item_id long, item_at int, item_words binary, run int"))
+    masks = sorted({m for r in items.select("run").distinct().collect() for m in masks_for(r.run, share)})
     # Most seeds of the documents are left out by a table of fixed size before the join.
     cells = items.select(F.shiftrightunsigned("seed", 64 - TABLE_BITS.bit_length() + 1).alias("cell"))
     sent = spark.sparkContext.broadcast(bit_table(cells, "cell", TABLE_BITS))
@@ -97,7 +128,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = S
             for begin, end in pieces(batch.column("text")):
                 words = split_words(batch.column("text").slice(begin, end - begin), lower=True)
                 text, row = words.hash.astype(np.uint32), words.row
-                for seed, at in spaced_seeds(words.hash, words.first):
+                for seed, at in spaced_seeds(words.hash, words.first, masks):
                     hit = is_set(sent.value, seed >> shift)
                     seed, at = seed[hit], at[hit]
                     low = np.maximum(words.first[row[at]], at - span)
@@ -110,7 +141,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = S
 
     hits = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
             .mapInArrow(seeds, "seed long, doc_id long, word_at long, before int, near binary"))
-    pairs = hits.join(items, "seed").mapInArrow(
+    pairs = hits.join(items.drop("run"), "seed").mapInArrow(
         lambda batches: _aligned(batches, span, share),
         "doc_id long, item_id long, matched int, compared int, word long")
     best = F.max(F.struct("matched", "compared", (-F.col("word")).alias("back"))).alias("best")
