@@ -22,9 +22,15 @@ def short_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
+    """Drop documents in which no language can be told: those without any letter.
+
+    Where no document is labelled there is no language to learn, and the letters alone decide.
+    """
     short_batches(spark)
-    judged = language.identify_language(docs, language.learn_languages(docs))
+    samples = language.learn_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify_language(docs, samples)
     return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
