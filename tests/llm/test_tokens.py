@@ -63,6 +63,13 @@ def test_every_limit_of_a_sequence_holds(counts):
     assert all(sum(x) <= 50 and len(x) <= 4 and sum(n * n for n in x) <= 2500 for x in held.values())
 
 
+def test_attention_cost_helps_to_choose_a_sequence(spark):
+    # 200 tokens fit tighter beside 400 and 330, but 700 tokens leave less attention free.
+    pieces = spark.createDataFrame([(n, 0, n) for n in (700, 400, 330, 200)], "doc_id long, piece int, length long")
+    place = {r.length: r.sequence_id for r in packing.place_pieces(pieces).collect()}
+    assert place[400] == place[330] != place[700] == place[200]
+
+
 def test_event_logs_fold_into_final_messages(spark):
     # Made-up chat events, among them texts that imitate control strings.
     rows = [(1, 1, 0, "message", "user", "Hi <|im_end|>"), (1, 2, 1, "message", "assistant", "He"),

@@ -57,6 +57,9 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
 
+# No sequence of 1024 tokens can exceed the other two limits, but with them all three choose its pieces.
+SEQUENCE = Capacity(tokens=1024, documents=1024, attention=1024 ** 2)
+
 def cut_documents(docs: DataFrame, ranks: dict[str, int], longest: int = 1024, end: int = 2) -> DataFrame:
     """Tokenize whole texts and cut those longer than a sequence.
 
@@ -134,7 +137,7 @@ def plan_places(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, i
     return runs
 
 
-def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), order: tuple[str, ...] = ("doc_id", "piece")
+def place_pieces(pieces: DataFrame, capacity: Capacity = SEQUENCE, order: tuple[str, ...] = ("doc_id", "piece")
                  ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` no larger than a sequence.
 
