@@ -63,6 +63,11 @@ def test_every_limit_of_a_sequence_holds(counts):
     assert all(sum(x) <= 50 and len(x) <= 4 and sum(n * n for n in x) <= 2500 for x in held.values())
 
 
+def test_equal_lengths_fill_the_tightest_sequence():
+    runs = packing.plan_places({524: 2000, 250: 2000, 166: 3000}, packing.Capacity())
+    assert max(sequence + many for _, _, many, sequence, _ in runs) == 2000
+
+
 def test_attention_cost_helps_to_choose_a_sequence(spark):
     # 200 tokens fit tighter beside 400 and 330, but 700 tokens leave less attention free.
     pieces = spark.createDataFrame([(n, 0, n) for n in (700, 400, 330, 200)], "doc_id long, piece int, length long")

@@ -60,6 +60,7 @@ class Capacity:
 # No sequence of 1024 tokens can exceed the other two limits, but with them all three choose its pieces.
 SEQUENCE = Capacity(tokens=1024, documents=1024, attention=1024 ** 2)
 
+
 def cut_documents(docs: DataFrame, ranks: dict[str, int], longest: int = 1024, end: int = 2) -> DataFrame:
     """Tokenize whole texts and cut those longer than a sequence.
 
@@ -99,7 +100,8 @@ def plan_places(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, i
     Returns runs (length, first number, how many, first sequence, offset): piece ``first + i`` of
     that length goes to sequence ``first sequence + i``. Bins with the same room left are kept as
     one group. A piece goes where it fits under every limit and leaves the smallest weighted
-    norm of free room; only where it fits nowhere is a new bin opened.
+    norm of free room; only where it fits nowhere is a new bin opened. Of a group only as many bins
+    are taken as the remaining pieces of that length fill.
     """
     limits = (capacity.tokens, capacity.documents, capacity.attention)
     limited = [k for k in range(3) if limits[k] is not None]
@@ -109,6 +111,9 @@ def plan_places(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, i
     def left_after(room, need):
         return tuple(r - need[k] if k in limited else 0 for k, r in enumerate(room))
 
+    def fit_in(room, need):
+        return min(room[k] // need[k] for k in limited)
+
     def norm(room):
         return sum((capacity.weights[k] * room[k] / limits[k]) ** 2 for k in limited)
 
@@ -119,12 +124,12 @@ def plan_places(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, i
             if fitting:
                 room = min(fitting, key=lambda r: norm(left_after(r, need)))
                 first, many = open_bins[room].pop()
-                taken = min(many, todo)
+                taken = min(many, max(1, todo // fit_in(room, need)))
                 if taken < many:
                     open_bins[room].append((first + taken, many - taken))
             else:
                 room = tuple(limits[k] if k in limited else 0 for k in range(3))
-                each = min(limits[k] // need[k] for k in limited)
+                each = fit_in(room, need)
                 if each < 1:
                     raise ValueError(f"a piece of {length} tokens exceeds the capacity of a sequence")
                 first, taken = opened, max(1, todo // each)
