@@ -43,11 +43,35 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return kept.select(*docs.columns)
 
 
+def with_text_keys(docs: DataFrame) -> DataFrame:
+    """Drop repeated rows of (``doc_id``, ``text``) and add ``_key``, which no two of the others share.
+
+    It is the ``doc_id``, except for further texts under one id: those get a hash above 2**62.
+    Rows without an id all stay and have no key.
+    """
+    text_hash = F.xxhash64("text")
+    repeated = materialize(docs.where("doc_id IS NOT NULL").groupBy("doc_id")
+                           .agg(F.count(F.lit(1)).alias("rows"), F.min(text_hash).alias("_first"))
+                           .where("rows > 1").drop("rows"))
+    if repeated.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id").cast("long"))
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    several = (docs.join(repeated, "doc_id").dropDuplicates(["doc_id", "text"])
+               .withColumn("_key", F.when(text_hash == F.col("_first"), F.col("doc_id").cast("long")).otherwise(own)))
+    single = docs.join(repeated, "doc_id", "left_anti").withColumn("_key", F.col("doc_id").cast("long"))
+    return materialize(single.unionByName(several.drop("_first")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and one row of each repeated document.
+
+    Different texts under one id are judged as documents of their own.
+    """
     short_batches(spark)
-    copies = near_duplicates.find_near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_text_keys(docs)
+    copies = (near_duplicates.find_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+              .where("NOT kept").select(F.col("doc_id").alias("_key")))
+    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,3 +12,11 @@ def test_missing_labels_remove_no_document(spark, lang):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
+def test_repeated_ids_lose_only_copies(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, one), (2, two), (2, two), (3, one), (3, three), (4, None), (4, None), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, three), (4, None), (None, one)], key=str)
