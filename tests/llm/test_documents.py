@@ -162,6 +162,13 @@ def test_languages_on_held_out_text(spark, small_root):
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_copies_and_shared_openings_do_not_fill_a_sample(spark):
+    bodies = ["".join(random.Random(k).choices("abcdefgh", k=9)) for k in range(20)]
+    rows = [("opening " * 10 + f"{body} " * 90, "x") for body in bodies for _ in range(5)]
+    samples = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), 20, 60)
+    assert sum(f" {body} " in samples["x"] for body in bodies) >= 15
+
+
 def test_phrases_are_longest_matches():
     automaton = language.SuffixAutomaton(["abcab", "cabd"])
     known = {w[i:j] for w in ("abcab", "cabd") for i in range(len(w)) for j in range(i + 1, len(w) + 1)}

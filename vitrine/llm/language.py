@@ -117,15 +117,19 @@ class Parser(dict):
 def learn_languages(labelled: DataFrame, documents: int = 150, characters: int = 1500) -> dict[str, list[str]]:
     """Sample words per language from rows of (``text``, ``lang``).
 
-    For each language, ``documents`` texts are taken in hash order and ``characters`` of each are
-    read. These bounds keep the automata small; they don't touch what is predicted later.
+    For each language, ``documents`` different texts are taken in hash order and ``characters`` of
+    each are read from a place that its hash chooses, so neither copies nor a shared opening fill
+    the sample. These bounds keep the automata small; they don't touch what is predicted later.
     Rows without a text or label teach nothing.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-            .select("lang", F.substring("text", 1, characters).alias("text"))
-            .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
-            .select("lang", "text").collect())
+    texts = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    chosen = (texts.select("lang", "hash").distinct()
+              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents).drop("place"))
+    starts = F.greatest(F.length("text") - characters, F.lit(0)) + 1
+    part = F.substr("text", (F.pmod("hash", starts) + 1).cast("int"), F.lit(characters))
+    rows = (texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash")
+            .agg(F.min(part).alias("text")).select("lang", "text").collect())
     samples: dict[str, set[str]] = {}
     for lang, text in rows:
         samples.setdefault(lang, set()).update(words_of(text))
