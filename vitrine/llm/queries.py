@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (chat, decontamination, language, lines, near_duplicates, neighbours, packing, passages,
-                         sharding, tokens)
+from vitrine.llm import (chat, decontamination, filter_audit, language, lines, near_duplicates, neighbours, packing,
+                         passages, sharding, tokens)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,3 +87,9 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     kept = lines.drop_shared_lines(docs, lines.index_lines(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at every step of all their orders, per language."""
+    return filter_audit.audit_filters(filter_audit.judge_documents(read(spark, folder, "documents"),
+                                                                   read(spark, folder, "labels")))
