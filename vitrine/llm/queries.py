@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (chat, decontamination, filter_audit, language, lines, near_duplicates, neighbours, packing,
-                         passages, sharding, tokens)
+                         page_wrappers, passages, sharding, tokens)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,6 +89,11 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_wrappers.extract_main_text(read(spark, folder, "pages"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove at every step of all their orders, per language."""
     return filter_audit.audit_filters(filter_audit.judge_documents(read(spark, folder, "documents"),
