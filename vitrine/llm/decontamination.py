@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -29,7 +28,6 @@ TABLE_BITS = 1 << 26
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-@cache
 def masks_for(run: int, share: float) -> tuple[tuple[int, ...], ...]:
     """Masks of which one fits wherever ``run`` words agree in at least ``share`` of their places.
 
