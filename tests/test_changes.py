@@ -42,6 +42,29 @@ def test_decimal_known_text_and_null(spark):
     assert got == [decimal.Decimal("0.000001"), None]
 
 
+# A made-up change message, and what may be wrong around it.
+GOOD = '{"op":"c","after":{"a":1.5,"b":[1,{"x":null}]},"source":{"file":"f","pos":1}}'
+
+
+@pytest.mark.parametrize("value, reason", [
+    (GOOD, None), (f" {GOOD}\n", None), (GOOD.replace("1.5", "1e999"), None), (GOOD.replace('"a"', '"a]}"'), None),
+    (GOOD + "]", "not json"), (GOOD + "] junk", "not json"), (GOOD + " junk", "not json"), (GOOD + "," + GOOD, "not json"),
+    (GOOD.replace("1.5", "NaN"), "not json"), (GOOD.replace("1.5", "Infinity"), "not json"),
+    (GOOD.replace("1.5", "01"), "not json"), (GOOD.replace("1.5", "1.5,"), "not json"), (GOOD.replace('"', "'"), "not json"),
+    (GOOD[:50], "not json"), ("", "not json"), ("null", "not json"), ("[]", "not json"), (f"[{GOOD}]", "not json"),
+    (GOOD + ',{"op":"c"}]', "not json"), ("{}", "no op"), (GOOD.replace('"c"', '"x"'), "no op"), (GOOD.replace('"pos"', '"p"'), "no position"),
+    (GOOD.replace('"c"', '"d"'), "no row image"), (GOOD.replace('"after"', '"before"'), "no row image")])
+def test_verdict_of_odd_messages(spark, value, reason):
+    raw = spark.createDataFrame([("t", 0, 1, None, value, None)], "topic string, partition int, offset bigint, key string, "
+                                                                  "value string, ingested_at timestamp_ntz")
+    assert [(r.good, r.reason) for r in ch.quarantine_changes(raw).collect()] == [(reason is None, reason)]
+
+
+def test_messages_are_parsed_once(spark, sample_root):
+    plan = jobs.apply_changes(spark, sample_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("from_json(ArrayType") == 1
+
+
 def test_late_changes_chunking_does_not_change_the_answer(spark, odd_root):
     raw = jobs._log(spark, odd_root)
     whole = sorted(map(tuple, ch.late_changes(raw, chunk_offsets=1 << 40).collect()))

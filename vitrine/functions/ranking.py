@@ -26,7 +26,8 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], k: int | N
     return ranked
 
 
-def rank_all(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+def rank_all(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank",
+             rank_type: str = "int") -> DataFrame:
     """Full 1-based ranking per group, for groups of any size.
 
     A range-partitioned global sort by (group, order) spreads a large group over many tasks
@@ -45,5 +46,5 @@ def rank_all(df: DataFrame, group: list[str], order: list[Column], rank_col: str
                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = summary.select(*group, "_task", "_first", before.alias("_before"))
     return (positioned.join(offsets, [*group, "_task"])
-            .withColumn(rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .withColumn(rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast(rank_type))
             .drop("_task", "_pos", "_first", "_before"))

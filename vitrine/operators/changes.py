@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.vectors import let
+
 # Source tables whose changes the catalog replicas are built from, plus the product view.
 CAPTURED_TABLES = [
     "catalog_product_entity",
@@ -109,56 +111,43 @@ def write_routes(raw: DataFrame, path: str) -> None:
      .sortWithinPartitions("target").write.mode("overwrite").partitionBy("target").parquet(path))
 
 
-def parse_envelopes(raw: DataFrame) -> DataFrame:
-    """Raw messages with the envelope (column ``env``) and its source (``src``) parsed.
+def _message_event(value: Column) -> Column:
+    """A message as one struct: its event columns, and ``reason`` if it is malformed.
 
-    ``is_object`` is true when the value is exactly one JSON object. The value is read as the only
-    element of an array, so that text after the closing brace counts as malformed.
+    The value is read as the first of two array elements, the second being a check sum of it. Only if
+    exactly these two come back is the value one whole JSON object, without anything after it.
     """
-    strict = {"allowSingleQuotes": "false"}
-    found = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), ENVELOPE_DDL, strict)
-    return (raw.withColumn("_found", found)
-            .withColumn("env", F.get("_found", F.lit(0)))
-            .withColumn("src", F.from_json("env.source", SOURCE_DDL, strict))
-            .withColumn("is_object", F.coalesce((F.size("_found") == 1) & F.col("env").isNotNull(), F.lit(False)))
-            .drop("_found"))
-
-
-def _event_columns() -> list[Column]:
-    number = lambda name, kind="bigint": F.col(name).try_cast(kind)
-    return [F.col("env.op").alias("op"),
-            F.col("src.table").alias("source_table"),
-            F.col("src.file").alias("source_file"),
-            number("src.pos").alias("source_pos"),
-            F.coalesce(number("src.row", "int"), F.lit(0)).alias("source_row"),
-            number("env.ts_ms").alias("ts_ms"),
-            number("src.ts_ms").alias("source_ts_ms"),
-            F.col("env.before").alias("before_row"),
-            F.col("env.after").alias("after_row")]
-
-
-def _has_position() -> Column:
-    return F.col("src.file").isNotNull() & F.col("src.pos").try_cast("bigint").isNotNull()
-
-
-def _has_text_op() -> Column:
-    """Whether ``op`` is a JSON string; only values other than the known ones need a look."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.op", "variant"))
-    return F.when(F.col("env.op").isin(VALID_OPS), True).otherwise(F.coalesce(kind == "STRING", F.lit(False)))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    end = F.xxhash64(value).cast("string")
+    whole = F.from_json(F.concat(F.lit("["), value, F.lit(',{"op":"'), end, F.lit('"}]')), ENVELOPE_DDL, strict)
+
+    def event(found: Column, src: Column) -> Column:
+        env = F.get(found, F.lit(0))
+        is_object = (F.size(found) == 2) & (F.get(found, F.lit(1)).op == end) & env.isNotNull()
+        pos = src.pos.try_cast("bigint")
+        reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not json"))
+                  .when(env.op.isNull() | ~env.op.isin(VALID_OPS), F.lit("no op"))
+                  .when(src.file.isNull() | pos.isNull(), F.lit("no position"))
+                  .when(F.when(env.op == "d", env.before).otherwise(env.after).isNull(), F.lit("no row image")))
+        return F.struct(
+            env.op.alias("op"), src.table.alias("source_table"), src.file.alias("source_file"),
+            pos.alias("source_pos"), F.coalesce(src.row.try_cast("int"), F.lit(0)).alias("source_row"),
+            env.ts_ms.try_cast("bigint").alias("ts_ms"), src.ts_ms.try_cast("bigint").alias("source_ts_ms"),
+            env.before.alias("before_row"), env.after.alias("after_row"), reason.alias("reason"))
+
+    return let(whole, lambda found: let(F.from_json(F.get(found, F.lit(0)).source, SOURCE_DDL, strict),
+                                        lambda src: event(found, src)))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
-    """Non-null messages with their parsed event columns, ``good`` and a ``reason`` when bad."""
-    parsed = parse_envelopes(drop_tombstones(raw))
-    op = F.col("env.op")
-    reason = (F.when(~F.col("is_object"), F.lit("not json"))
-              .when(op.isNull() | ~op.isin(VALID_OPS), F.lit("no op"))
-              .when(~_has_position(), F.lit("no position"))
-              .when((op == "d") & F.col("env.before").isNull(), F.lit("no row image"))
-              .when((op != "d") & F.col("env.after").isNull(), F.lit("no row image")))
-    return parsed.select("topic", "partition", "offset", "key", "value", "ingested_at",
-                         *_event_columns(), reason.alias("reason")).withColumn(
-        "good", F.col("reason").isNull())
+    """Non-null messages with their parsed event columns, ``good`` and a ``reason`` when bad.
+
+    Events come out of a generator, which later filters can't be pushed through, so every message is
+    parsed once whatever is asked of it afterwards.
+    """
+    events = drop_tombstones(raw).select("topic", "partition", "offset", "key", "value", "ingested_at",
+                                         F.inline(F.array(_message_event(F.col("value")))))
+    return events.withColumn("good", F.col("reason").isNull())
 
 
 def quarantine_changes(raw: DataFrame) -> DataFrame:
@@ -174,9 +163,12 @@ def dead_letters(raw: DataFrame) -> DataFrame:
 
 def change_events(raw: DataFrame) -> DataFrame:
     """Typed change events: JSON objects with a string op and a source file and position."""
-    parsed = parse_envelopes(drop_tombstones(raw))
-    return (parsed.where(F.col("is_object") & F.col("env.op").isNotNull() & _has_text_op() & _has_position())
-            .select("topic", "partition", "offset", *_event_columns()))
+    # Only an op other than the known ones needs a look at its type.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.op", "variant"))
+    text_op = F.when(F.col("op").isin(VALID_OPS), True).otherwise(F.coalesce(kind == "STRING", F.lit(False)))
+    placed = F.col("source_file").isNotNull() & F.col("source_pos").isNotNull()
+    return (quarantine(raw).where((F.coalesce("reason", F.lit("")) != "not json") & F.col("op").isNotNull() & placed)
+            .where(text_op).select(*EVENT_COLUMNS))
 
 
 def good_events(raw: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ _DDL = {
                   "ingested_at timestamp_ntz",
     "option_changes": "topic string, partition int, offset bigint, key string, value string, "
                       "ingested_at timestamp_ntz",
+    "load_changes": "topic string, partition int, offset bigint, key string, value string, "
+                    "ingested_at timestamp_ntz",
     # Stored collection and request log.
     "product_vectors": "product_id bigint, product_sku string, product_name string, "
                        "product_properties string, product_created_at timestamp_ntz, "
@@ -32,6 +34,8 @@ _DDL = {
                        "product_embeddings array<float>, embeddings_updated_at timestamp_ntz",
     "refit_vectors": "product_id bigint, product_sku string, previous_embeddings array<float>, "
                      "product_embeddings array<float>",
+    "vector_changes": "change_id bigint, changed_at timestamp_ntz, product_id bigint, product_sku string, "
+                      "product_embeddings array<float>",
     "search_requests": "request_id bigint, requested_at timestamp_ntz, route string, arg string",
     # Generic text and vector tables.
     "pages": "page_id bigint, url string, html string",
