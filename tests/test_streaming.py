@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -5,8 +6,11 @@ from pyspark.sql import functions as F
 
 from tests.oracle import compare
 from vitrine.plans import changes_sql as sql
+from vitrine.plans import history_sql
 from vitrine.plans import streaming as jobs
+from vitrine.sources.schemas import SCHEMAS
 from vitrine.sources.tables import read_latest, read_table
+from vitrine.streaming import first_load
 from vitrine.streaming import replication as rp
 from vitrine.streaming import windows as wn
 from vitrine.streaming.source import read_change_stream
@@ -29,7 +33,9 @@ def _stage(folder, part, dest, name):
     os.link(src, f"{dest}/{name}.parquet")
 
 
-def test_replication_survives_restart_and_replay(spark, odd_root, scratch):
+@pytest.mark.parametrize("whole_every", [1, 100])
+def test_replication_survives_restart_and_replay(spark, odd_root, scratch, monkeypatch, whole_every):
+    monkeypatch.setattr(rp, "WHOLE_EVERY", whole_every)
     _split_log(spark, odd_root, f"{scratch}/parts")
     incoming = f"{scratch}/incoming"
     os.makedirs(incoming)
@@ -39,14 +45,54 @@ def test_replication_survives_restart_and_replay(spark, odd_root, scratch):
     _stage(f"{scratch}/parts", "part1", incoming, "b")
     _stage(f"{scratch}/parts", "part2", incoming, "c")
     rp.start_replication(read_change_stream(spark, incoming), f"{out}/state", f"{out}/dead", ckpt).awaitTermination()
-    live = rp.live_rows(read_latest(spark, f"{out}/state", rp.STATE_DDL))
+    live = rp.live_rows(rp.read_state(spark, f"{out}/state"))
     compare(live, sql.REPLICATE_CHANGE_LOG, odd_root, json_cols=("row",))
 
 
+def test_a_trigger_writes_only_the_keys_it_changes(spark, scratch):
+    for batch, keys in enumerate([range(50), [3, 60]]):
+        rows = [_message("catalog_product_entity", "u", {"entity_id": k, "sku": f"{batch}"}, 100 * batch + k) for k in keys]
+        rp.apply_batch(spark.createDataFrame(rows, SCHEMAS["change_log"]), batch, f"{scratch}/state", f"{scratch}/dead")
+    written = read_latest(spark, f"{scratch}/state", rp.STATE_DDL)
+    assert sorted(r.pk for r in written.collect()) == [3, 60]
+    assert rp.read_state(spark, f"{scratch}/state").count() == 51
+
+
 def test_replication_job_matches_batch(spark, sample_root):
     compare(jobs.replicate_change_log(spark, sample_root), sql.REPLICATE_CHANGE_LOG, sample_root, json_cols=("row",))
 
 
+@pytest.mark.parametrize("root_name", ["sample_root", "odd_root"])
+def test_first_load_matches_reference_sql(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    compare(jobs.first_load_replicas(spark, root), history_sql.FIRST_LOAD_REPLICAS, root, json_cols=("row",))
+
+
+def test_first_load_survives_restart_replay_and_any_order(spark, odd_root, scratch):
+    log = read_table(spark, odd_root, "load_changes")
+    incoming, out, ckpt = f"{scratch}/incoming", f"{scratch}/load", f"{scratch}/ckpt"
+    late = F.xxhash64("topic", "partition", "offset") % 2 == 0
+    for part in (log.where(late), log.where(~late), log.where(late)):
+        part.coalesce(1).write.mode("append").parquet(incoming)
+        first_load.start_first_load(read_change_stream(spark, incoming), out, ckpt).awaitTermination()
+    compare(first_load.write_replicas(spark, out), history_sql.FIRST_LOAD_REPLICAS, odd_root, json_cols=("row",))
+    assert set(os.listdir(f"{out}/replicas/v=0")) >= {f"source_table={t}" for t in first_load.LOADED_TABLES}
+
+
+def test_rows_changed_during_a_first_load_are_neither_lost_nor_reverted(spark, scratch):
+    # Made-up messages: rows 1 to 4 are read once at position 10 to 20, while 2, 3 and 5 change around it.
+    row = lambda key, sku: {"entity_id": key, "sku": sku}
+    reading = {"table": "catalog_product_entity", "first_pk": 1, "last_pk": 4, "low": {"file": "log.9", "pos": 10},
+               "high": {"file": "log.9", "pos": 20}, "rows": [row(1, "read"), row(2, "read"), row(3, "read")]}
+    messages = [_message("catalog_product_entity", op, row(key, "changed"), pos, "before" if op == "d" else "after")
+                for op, key, pos in (("u", 1, 5), ("u", 2, 15), ("d", 3, 16), ("c", 4, 4), ("c", 5, 3))]
+    messages.append((first_load.READINGS_TOPIC, 0, 1, None, json.dumps(reading), None))
+    spark.createDataFrame(messages, SCHEMAS["load_changes"]).write.parquet(f"{scratch}/in")
+    first_load.start_first_load(read_change_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    found = {r.entity_id: json.loads(r.row)["sku"] for r in first_load.write_replicas(spark, f"{scratch}/out").collect()}
+    assert found == {1: "read", 2: "changed", 5: "changed"}
+
+
 def test_window_counts_survive_restart_and_replay(spark, odd_root, scratch):
     _split_log(spark, odd_root, f"{scratch}/parts")
     incoming = f"{scratch}/incoming"

@@ -64,7 +64,8 @@ VALID_OPS = ["r", "c", "u", "d"]
 
 # Declared envelope schema. Every field is read as text and converted on its own, so one field
 # of an unexpected type doesn't spoil the message; row images stay JSON text.
-ENVELOPE_DDL = "array<struct<before string, after string, op string, ts_ms string, source string>>"
+ENVELOPE_DDL = "before string, after string, op string, ts_ms string, source string"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SOURCE_DDL = "ts_ms string, `table` string, file string, pos string, `row` string"
 
 EVENT_COLUMNS = ["topic", "partition", "offset", "op", "source_table", "source_file", "source_pos",
@@ -111,21 +112,24 @@ def write_routes(raw: DataFrame, path: str) -> None:
      .sortWithinPartitions("target").write.mode("overwrite").partitionBy("target").parquet(path))
 
 
-def _message_event(value: Column) -> Column:
-    """A message as one struct: its event columns, and ``reason`` if it is malformed.
+def one_object(value: Column, fields: str, text_field: str) -> Column:
+    """The struct of ``fields`` if the text is exactly one JSON object, else null.
 
-    The value is read as the first of two array elements, the second being a check sum of it. Only if
-    exactly these two come back is the value one whole JSON object, without anything after it.
+    The text is read as the first of two array elements, the second holding a check sum of it in
+    ``text_field``. Only if exactly these two come back has the text nothing after its object.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     end = F.xxhash64(value).cast("string")
-    whole = F.from_json(F.concat(F.lit("["), value, F.lit(',{"op":"'), end, F.lit('"}]')), ENVELOPE_DDL, strict)
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{text_field}":"'), end, F.lit('"}]')),
+                           f"array<struct<{fields}>>", STRICT_JSON)
+    return let(elements, lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[text_field] == end),
+                                              F.get(found, F.lit(0))))
+
 
-    def event(found: Column, src: Column) -> Column:
-        env = F.get(found, F.lit(0))
-        is_object = (F.size(found) == 2) & (F.get(found, F.lit(1)).op == end) & env.isNotNull()
+def _message_event(value: Column) -> Column:
+    """A message as one struct: its event columns, and ``reason`` if it is malformed."""
+    def event(env: Column, src: Column) -> Column:
         pos = src.pos.try_cast("bigint")
-        reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not json"))
+        reason = (F.when(env.isNull(), F.lit("not json"))
                   .when(env.op.isNull() | ~env.op.isin(VALID_OPS), F.lit("no op"))
                   .when(src.file.isNull() | pos.isNull(), F.lit("no position"))
                   .when(F.when(env.op == "d", env.before).otherwise(env.after).isNull(), F.lit("no row image")))
@@ -135,8 +139,8 @@ def _message_event(value: Column) -> Column:
             env.ts_ms.try_cast("bigint").alias("ts_ms"), src.ts_ms.try_cast("bigint").alias("source_ts_ms"),
             env.before.alias("before_row"), env.after.alias("after_row"), reason.alias("reason"))
 
-    return let(whole, lambda found: let(F.from_json(F.get(found, F.lit(0)).source, SOURCE_DDL, strict),
-                                        lambda src: event(found, src)))
+    return let(one_object(value, ENVELOPE_DDL, "op"),
+               lambda env: let(F.from_json(env.source, SOURCE_DDL, STRICT_JSON), lambda src: event(env, src)))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

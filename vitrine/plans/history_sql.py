@@ -73,3 +73,29 @@ SELECT tab AS source_table, field,
        file AS source_file, pos AS source_pos, r AS source_row
 FROM typed WHERE has <> had OR (has AND type <> old)"""
 
+# The last change of a key stands against the latest reading of a range that holds it.
+FIRST_LOAD_REPLICAS = "WITH " + PARSED.replace("FROM change_log", "FROM load_changes") + _IMAGES + """,
+changes AS (
+  SELECT tab, TRY_CAST(json_extract_string(img, '$.entity_id') AS BIGINT) AS pk, op, img, file, pos
+  FROM images WHERE TRY_CAST(json_extract_string(img, '$.entity_id') AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tab, pk ORDER BY file DESC, pos DESC, r DESC, p DESC, o DESC) = 1),
+readings AS (
+  SELECT DISTINCT j->>'table' AS tab, CAST(j->>'first_pk' AS BIGINT) AS a, CAST(j->>'last_pk' AS BIGINT) AS b,
+         j->'low'->>'file' AS low_file, CAST(j->'low'->>'pos' AS BIGINT) AS low_pos, "partition" AS p, "offset" AS o,
+         CAST(j->'rows' AS VARCHAR) AS found
+  FROM fields WHERE topic = 'shopdb.load.readings' AND j IS NOT NULL),
+rows_read AS (
+  SELECT tab, p, o, CAST(x AS VARCHAR) AS img, CAST(x->>'entity_id' AS BIGINT) AS pk
+  FROM (SELECT tab, p, o, unnest(CAST(found AS JSON[])) AS x FROM readings)),
+keys AS (SELECT tab, pk FROM changes UNION SELECT tab, pk FROM rows_read),
+latest AS (
+  SELECT k.tab, k.pk, low_file, low_pos, p, o FROM keys k JOIN readings r ON r.tab = k.tab AND k.pk BETWEEN a AND b
+  QUALIFY row_number() OVER (PARTITION BY k.tab, k.pk ORDER BY low_file DESC, low_pos DESC, p DESC, o DESC) = 1),
+decided AS (
+  SELECT tab, pk, op IS NOT NULL AND (low_file IS NULL OR (file, pos) > (low_file, low_pos)) AS by_change, op,
+         c.img AS changed, r.img AS found, file, pos, low_file, low_pos
+  FROM keys LEFT JOIN latest USING (tab, pk) LEFT JOIN changes c USING (tab, pk) LEFT JOIN rows_read r USING (tab, pk, p, o))
+SELECT tab AS source_table, pk AS entity_id, CASE WHEN by_change THEN changed ELSE found END AS "row",
+       CASE WHEN by_change THEN file ELSE low_file END AS source_file,
+       CASE WHEN by_change THEN pos ELSE low_pos END AS source_pos
+FROM decided WHERE CASE WHEN by_change THEN op <> 'd' ELSE found IS NOT NULL END"""

@@ -99,10 +99,19 @@ def read_latest(spark: SparkSession, table_path: str, schema: str | None = None,
     return reader.load(f"{table_path.rstrip('/')}/v={version}")
 
 
-def read_all_before(spark: SparkSession, table_path: str, version: int, schema: str) -> DataFrame | None:
-    """The rows of all complete versions numbered below ``version``, for tables that grow by version."""
-    done = [f"{table_path.rstrip('/')}/v={v}" for v, ok in _versions(spark, table_path) if ok and v < version]
-    return spark.read.schema(schema).parquet(*done) if done else None
+def read_versions(spark: SparkSession, table_path: str, schema: str, before: int | None = None,
+                  whole_every: int | None = None) -> DataFrame | None:
+    """The rows of all complete versions together (numbered below ``before``), for tables that grow by version.
+
+    With ``whole_every``, versions numbered by a multiple of it repeat all earlier rows that still
+    count, and reading begins at the last of them.
+    """
+    done = [v for v, ok in _versions(spark, table_path) if ok and (before is None or v < before)]
+    first = max((v for v in done if whole_every and v % whole_every == 0), default=0)
+    paths = [f"{table_path.rstrip('/')}/v={v}" for v in done if v >= first]
+    if not paths:
+        return None
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*paths).drop("v")
 
 
 def _claim_version(spark: SparkSession, table_path: str) -> int:

@@ -24,7 +24,7 @@ from vitrine.operators import embeddings as em
 from vitrine.operators import refresh as rf
 from vitrine.operators.relabel import products_with_options
 from vitrine.sources.schemas import COLLECTION_COLUMNS, COLLECTION_SCHEMA, VIEW_COLUMNS, VIEW_SCHEMA
-from vitrine.sources.tables import (empty_table, materialize, read_all_before, read_table, read_version_before,
+from vitrine.sources.tables import (empty_table, materialize, read_table, read_version_before, read_versions,
                                     temporary_tables, write_version)
 from vitrine.streaming import replication as rp
 
@@ -104,7 +104,7 @@ def _refresh(raw: DataFrame, batch_id: int, metadata_root: str, out: str, now: d
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     state_path = f"{out}/state"
     rp.apply_batch(raw, batch_id, state_path, f"{out}/dead_letters")
-    state = read_version_before(spark, state_path, batch_id + 1, rp.STATE_DDL)
+    state = materialize(rp.read_state(spark, state_path, batch_id + 1))
     catalog = catalog_from_replicas(state, metadata_root)
     view_path, collection_path = f"{out}/{VIEW_TABLE}", f"{out}/{COLLECTION_TABLE}"
     current = read_version_before(spark, view_path, batch_id, VIEW_SCHEMA)
@@ -136,7 +136,7 @@ def _refresh(raw: DataFrame, batch_id: int, metadata_root: str, out: str, now: d
     model = None
     if not stale.isEmpty():
         models = f"{out}/{MODELS}"
-        known = read_all_before(spark, models, batch_id, em.MODEL_DDL)
+        known = read_versions(spark, models, em.MODEL_DDL, batch_id)
         learned = em.fit_embeddings(products) if known is None else em.learn_new_tokens(products, known)
         learned = save_model(learned, models, version=batch_id)
         model = learned if known is None else known.unionByName(learned)

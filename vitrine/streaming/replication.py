@@ -1,23 +1,26 @@
 """Keyed replicas of the captured tables, maintained from the change stream.
 
-The state of all replicas is one table keyed by (target, pk) holding the winning event per
-key, deletes included (with the row they removed), so a late or replayed older event can never bring a key back. Each
-micro-batch re-decides only the keys it carries, with the same ``max_by`` rule, and writes
-the result as state version ``batch_id``: a retried batch rewrites the same
-version, and a restarted query resumes from its checkpoint, so no change is lost or applied
-twice. The state is partitioned by target, one folder (replica table) per captured table.
+The state of all replicas holds the winning event per (target, pk), deletes included (with the row
+they removed), so a late or replayed older event can never bring a key back. A micro-batch writes
+only the keys it carries, as state version ``batch_id``, without reading the state: which event wins
+is decided by the same ``max_by`` rule when the versions are read together, and it doesn't matter in
+which order or how often events arrive. Every hundredth version holds the whole state, so a
+reader never needs more than the last hundred. A retried batch rewrites the same version, and a
+restarted query resumes from its checkpoint. Versions are partitioned by target, one folder (replica
+table) per captured table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import changes as ch
-from vitrine.sources.tables import read_version_before, write_version
+from vitrine.sources.tables import empty_table, read_versions, write_version
 
 STATE_DDL = ("target string, pk bigint, table_name string, op string, row string, source_file string, "
              "source_pos bigint, source_row int, partition int, offset bigint")
+WHOLE_EVERY = 100
 
 
 def primary_key(table: Column) -> Column:
@@ -56,27 +59,23 @@ def batch_events(raw: DataFrame, allow: list[str] | None = None) -> tuple[DataFr
 
 
 def merge_state(previous: DataFrame | None, good: DataFrame) -> DataFrame:
-    """New replica state: untouched keys as they were, touched keys re-decided.
+    """The state after further events in state layout."""
+    return winners(good if previous is None else previous.unionByName(good))
 
-    Only keys present in the batch can change. The batch's distinct keys split the previous
-    state with a semi and an anti join; the key set is small per batch, so it is broadcast
-    and the state is scanned, not shuffled. Only the touched keys are aggregated.
-    """
-    if previous is None:
-        return winners(good)
-    keys = good.select("target", "pk").distinct()
-    untouched = previous.join(keys, ["target", "pk"], "left_anti")
-    touched = previous.join(keys, ["target", "pk"], "left_semi")
-    return untouched.unionByName(winners(touched.unionByName(good)))
+
+def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame:
+    """The replica state, deletes included, as of all versions or those numbered below ``before``."""
+    versions = read_versions(spark, state_path, STATE_DDL, before, WHOLE_EVERY)
+    return winners(versions) if versions is not None else empty_table(spark, STATE_DDL)
 
 
 def apply_batch(raw: DataFrame, batch_id: int, state_path: str, dead_path: str,
                 allow: list[str] | None = None) -> None:
-    """Merge one micro-batch into the replica state and record its dead letters."""
-    spark = raw.sparkSession
+    """Write what one micro-batch changes in the replicas, and its dead letters."""
     good, dead = batch_events(raw, allow)
     write_version(dead, dead_path, version=batch_id)
-    previous = read_version_before(spark, state_path, batch_id, STATE_DDL)
+    whole = batch_id > 0 and batch_id % WHOLE_EVERY == 0
+    previous = read_state(raw.sparkSession, state_path, batch_id) if whole else None
     write_version(merge_state(previous, good), state_path, version=batch_id, partition_by=["target"])
 
 

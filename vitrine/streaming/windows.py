@@ -17,6 +17,7 @@ from vitrine.sources.tables import write_version
 
 WINDOW_MS = 5 * 60 * 1000
 COUNTS_DDL = "source_table string, op string, window_start timestamp_ntz, changes bigint"
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,11 +31,19 @@ def window_counts(raw: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
 
 
 def start_change_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the running counts; each trigger writes the full counts as version ``batch_id``."""
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    """Start the running counts; each trigger writes the full counts as version ``batch_id``.
+
+    The query takes its state store from the session's setting, which is put back afterwards.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STORE_SETTING, None)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, table_path, version=batch_id)
-    return (window_counts(stream).writeStream.outputMode("complete").foreachBatch(each)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (window_counts(stream).writeStream.outputMode("complete").foreachBatch(each)
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
+    conf.set(STORE_SETTING, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(STORE_SETTING) if before is None else conf.set(STORE_SETTING, before)
