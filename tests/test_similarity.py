@@ -127,6 +127,44 @@ def test_saved_index_answers_from_part_of_the_catalog(spark, request, root_name)
         assert np.mean([min(c) for c in compared.values()]) <= len(exact) / 2
 
 
+@pytest.mark.parametrize("root_name", ["sample_root", "odd_root", "large_root"])
+def test_updated_index_answers_as_the_changed_catalog(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    rows = {r.product_id: r for r in read_table(spark, root, "refit_vectors").collect()}
+    for r in sorted(read_table(spark, root, "vector_changes").collect(), key=lambda r: r.change_id):
+        rows[r.product_id] = r
+    exact = _exact_refit_neighbours(list(rows.values()), "product_embeddings", 20, keep_self=True)
+    by_sku = {rows[i].product_sku: i for i in sorted(rows, reverse=True)}
+    asked = {r.request_id: by_sku[r.arg] for r in jobs._requests(spark, root).collect()
+             if r.arg is not None and by_sku.get(r.arg) in exact}
+    found, compared = {}, {}
+    for r in jobs.recommend_updated_index(spark, root).collect():
+        found.setdefault(r.request_id, []).append((r["rank"], r.product_id))
+        compared.setdefault(r.request_id, set()).add(r.compared)
+    assert set(found) == set(asked)
+    assert all(sorted(n for n, _ in hits) == list(range(1, len(hits) + 1)) for hits in found.values())
+    assert {p for hits in found.values() for _, p in hits} <= exact.keys()
+    assert np.mean([len(set(exact[s]) & {p for _, p in found[r]}) / len(exact[s]) for r, s in asked.items()]) >= 0.9
+    assert all(len(c) == 1 for c in compared.values())
+    if len(exact) >= 2000:
+        assert np.mean([min(c) for c in compared.values()]) <= len(exact) / 2
+
+
+def test_update_splits_only_cells_that_grew(spark):
+    rng = np.random.default_rng(8)
+    around = lambda centre, n: (centre + rng.normal(scale=0.1, size=(n, 128))).tolist()
+    centres = rng.normal(size=(9, 128))
+    old = [(i * 100 + j, v) for i in range(8) for j, v in enumerate(around(centres[i], 20))]
+    ddl = "cid long, vec array<float>"
+    index = sim.build_vector_index(spark.createDataFrame(old, ddl), cells=8)
+    changed = [(5000 + j, v) for j, v in enumerate(around(centres[8], 100))] + [(0, None)]
+    updated = sim.update_vector_index(index, spark.createDataFrame(changed, ddl))
+    assert updated.sizes.sum() == updated.entries.count() == 8 * 20 - 1 + 100
+    assert updated.cells > index.cells and updated.sizes.max() < 100
+    kept = {tuple(c) for c in index.centroids} & {tuple(c) for c in updated.centroids}
+    assert len(kept) >= index.cells - 2
+
+
 @pytest.mark.parametrize("root_name", ["sample_root", "odd_root"])
 def test_embedding_drift_is_close_to_brute_force(spark, request, root_name):
     root = request.getfixturevalue(root_name)

@@ -152,6 +152,19 @@ def save_refit_index(spark: SparkSession, root: str, table_path: str) -> int:
     return save_vector_index(sim.build_vector_index(refit_vectors(spark, root)), table_path)
 
 
+def _answer_requests(spark: SparkSession, root: str, index: sim.VectorIndex, products: DataFrame) -> DataFrame:
+    """The 20 best entries of an index for each request, whose SKU is looked up in ``products``."""
+    vec = F.col("product_embeddings")
+    usable = (products.where(vx.is_valid_vector(vec) & vx.is_finite_vector(vec))
+              .select(F.col("product_id").alias("cid"), vec.alias("vec")))
+    seeds = (docs.lookup_by_sku(_requests(spark, root), products)
+             .where(F.col("product_id").isNotNull()).select("request_id", F.col("product_id").alias("sid")))
+    asked = sim.seed_vectors(seeds.withColumnRenamed("sid", "seed"), usable)
+    top = sim.approx_top_k(asked, index, TOP_K, count_compared=True)
+    return seeds.join(top, "sid").select("request_id", "rank", F.col("cid").alias("product_id"),
+                                         F.col("score").alias("similarity_score"), "compared")
+
+
 def recommend_from_saved_index(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """The 20 most similar products per recommendation request, from an index saved before.
 
@@ -159,16 +172,30 @@ def recommend_from_saved_index(spark: SparkSession, root: str, table_path: str |
     number of indexed vectors that the request was compared with.
     """
     version = None
+    if table_path is None:
+        table_path = f"{warehouse_dir(spark)}/refit_vector_index"
+        version = save_refit_index(spark, root, table_path)
+    return _answer_requests(spark, root, open_vector_index(spark, table_path, version),
+                            read_table(spark, root, "refit_vectors"))
+
+
+def recommend_updated_index(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """The same after products changed: only their vectors are placed, in a new version of the saved index."""
+    version = None
     if table_path is None:
         table_path = f"{warehouse_dir(spark)}/refit_vector_index"
         version = save_refit_index(spark, root, table_path)
     index = open_vector_index(spark, table_path, version)
-    seeds = (docs.lookup_by_sku(_requests(spark, root), read_table(spark, root, "refit_vectors"))
-             .where(F.col("product_id").isNotNull()).select("request_id", F.col("product_id").alias("sid")))
-    asked = sim.seed_vectors(seeds.withColumnRenamed("sid", "seed"), refit_vectors(spark, root))
-    top = sim.approx_top_k(asked, index, TOP_K, count_compared=True)
-    return seeds.join(top, "sid").select("request_id", "rank", F.col("cid").alias("product_id"),
-                                         F.col("score").alias("similarity_score"), "compared")
+    last = F.max_by(F.struct("product_sku", "product_embeddings"), "change_id").alias("last")
+    changes = materialize(read_table(spark, root, "vector_changes").groupBy("product_id").agg(last)
+                          .select("product_id", "last.*"))
+    vec = F.col("product_embeddings")
+    valid = vx.is_valid_vector(vec) & vx.is_finite_vector(vec)
+    changed = changes.select(F.col("product_id").alias("cid"), F.when(valid, vec).alias("vec"))
+    updated = save_vector_index(sim.update_vector_index(index, changed), table_path)
+    products = (read_table(spark, root, "refit_vectors").select("product_id", "product_sku", "product_embeddings")
+                .join(changes, "product_id", "left_anti").unionByName(changes.where("product_sku IS NOT NULL")))
+    return _answer_requests(spark, root, open_vector_index(spark, table_path, updated), products)
 
 
 def embedding_drift(spark: SparkSession, root: str) -> DataFrame:
