@@ -29,9 +29,8 @@ def test_counts_match_greedy_pieces(pieces, word):
 def test_pieces_hold_the_tokenizer_s_ids(spark):
     texts = ["Hello  world,\n\n it's 2024\t!", None, "", "é" * 50, "<|endoftext|> is text", "word " * 3000, "a　b \x1c c"]
     docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
-    placed = packing.place_pieces(packing.cut_documents(docs, packing.read_ranks(FILE))).collect()
+    placed = packing.place_pieces(packing.cut_documents(docs, packing.read_ranks(FILE), packing.read_added_tokens(FILE))).collect()
     own = Tokenizer.from_file(FILE)
-    own.encode_special_tokens = True
     for i, t in enumerate(texts[1:], 1):
         mine = sorted((r for r in placed if r.doc_id == i), key=lambda r: r.piece)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in mine]).tolist()
@@ -91,6 +90,15 @@ def test_event_logs_fold_into_final_messages(spark):
     assert [(r.conv_id, r.n_turns, r.loss_chars) for r in digests] == [(1, 2, 8), (2, 1, 0)]
 
 
+def test_repeated_and_tied_events_count_once(spark):
+    # Made-up chat events: every one is delivered twice, and two edits carry the same number.
+    rows = [(1, 1, 0, "message", "user", "Hi"), (1, 1, 1, "delta", None, "!"), (1, 2, 0, "message", "assistant", "a"),
+            (1, 2, 3, "edit", None, "x"), (1, 2, 3, "edit", None, "y"), (1, 2, 3, "delta", None, "?")]
+    log = spark.createDataFrame(rows * 2, "conv_id long, message long, seq long, kind string, role string, text string")
+    assert sorted((r.message, r.role, r.text) for r in chat.fold_events(log).collect()) == [
+        (1, "user", "Hi!"), (2, "assistant", "y?")]
+
+
 def test_neighbours_match_the_exact_search(spark):
     points = np.random.default_rng(5).standard_normal((400, 16)).astype(np.float32)
     points[7] = points[3]

@@ -33,22 +33,22 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
 def fold_events(log: DataFrame) -> DataFrame:
     """Final messages: ``conv_id``, ``message``, ``seq`` (of the opening), ``role``, ``text``.
 
-    The text is that of the last event other than a delta, followed by the deltas after it.
-    Null texts count as empty, a null ``seq`` comes before all others, and a message whose
-    events name no role has the role ''. A message without any event but deltas is kept.
+    The text is that of the last event other than a delta, followed by the deltas from its ``seq`` on.
+    Events that are equal in all columns count once, and of several such texts with one ``seq`` the
+    greatest counts. Null texts count as empty, a null ``seq`` comes before all others, and a
+    message whose events name no role has the role ''. A message without any event but deltas is kept.
     """
     order = F.coalesce(F.col("seq"), F.lit(-(1 << 63)))
-    event = F.struct(order.alias("seq"), (F.col("kind") == "delta").alias("delta"), "role",
+    event = F.struct(order.alias("seq"), F.coalesce(F.col("kind") == "delta", F.lit(False)).alias("delta"), "role",
                      F.coalesce("text", F.lit("")).alias("text"))
-    folded = log.groupBy("conv_id", "message").agg(F.array_sort(F.collect_list(event)).alias("events"))
-    whole = F.array_max(F.transform(F.filter("events", lambda e: ~F.coalesce(e.delta, F.lit(False))),
-                                    lambda e: e.seq))
-    parts = F.filter("events", lambda e: e.seq >= F.coalesce(F.col("since"), e.seq))
+    folded = log.groupBy("conv_id", "message").agg(F.array_sort(F.collect_set(event)).alias("events"))
+    whole = F.array_max(F.transform(F.filter("events", lambda e: ~e.delta), lambda e: F.struct(e.seq.alias("seq"), e.text.alias("text"))))
+    parts = F.filter("events", lambda e: e.delta & (e.seq >= F.coalesce(F.col("whole.seq"), e.seq)))
     roles = F.filter(F.transform("events", lambda e: e.role), lambda r: r.isNotNull())
-    return folded.withColumn("since", whole).select(
+    return folded.withColumn("whole", whole).select(
         "conv_id", "message", F.get("events", F.lit(0)).seq.alias("seq"),
         F.coalesce(F.get(roles, F.size(roles) - 1), F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, lambda e: e.text), "").alias("text"))
+        F.concat(F.coalesce("whole.text", F.lit("")), F.array_join(F.transform(parts, lambda e: e.text), "")).alias("text"))
 
 
 def render_messages(messages: DataFrame) -> DataFrame:

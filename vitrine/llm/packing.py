@@ -44,6 +44,12 @@ def read_ranks(path: str) -> dict[str, int]:
             if all(c in byte for c in piece) and (len(piece) == 1 or i >= merged[0]) and i <= merged[-1]}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """The control tokens that a tokenizer file adds to its vocabulary, found in texts before any merging."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file).get("added_tokens") or []}
+
+
 @dataclass(frozen=True)
 class Capacity:
     """What one sequence holds: tokens, documents and attention cost (squared lengths summed).
@@ -61,9 +67,12 @@ class Capacity:
 SEQUENCE = Capacity(tokens=1024, documents=1024, attention=1024 ** 2)
 
 
-def cut_documents(docs: DataFrame, ranks: dict[str, int], longest: int = 1024, end: int = 2) -> DataFrame:
+def cut_documents(docs: DataFrame, ranks: dict[str, int], added: dict[str, int] | None = None, longest: int = 1024,
+                  end: int = 2) -> DataFrame:
     """Tokenize whole texts and cut those longer than a sequence.
 
+    ``added`` names control tokens that keep their own id where a text spells them out.
+
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). Each document ends with the id
     ``end``. Of a long document only the first piece may be shorter than ``longest``. A null text
@@ -72,14 +81,14 @@ def cut_documents(docs: DataFrame, ranks: dict[str, int], longest: int = 1024, e
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens=added or {}, mergeable_ranks={
             base64.b64decode(piece): i for piece, i in sent.value.items()})
         for batch in batches:
             ids, texts = batch.column("doc_id").cast(pa.int64()).to_pylist(), batch.column("text")
             for begin, stop in row_ranges(texts):
                 rows = []
                 for doc_id, text in zip(ids[begin:stop], texts[begin:stop].to_pylist()):
-                    found = array("I", encoding.encode_ordinary(text or ""))
+                    found = array("I", encoding.encode(text or "", allowed_special="all"))
                     found.append(end)
                     at, stop_at = 0, len(found) % longest or min(longest, len(found))
                     for piece in range(-(-len(found) // longest)):

@@ -58,8 +58,8 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 1024 tokens."""
-    ranks = packing.read_ranks(tokenizer_file("byte_bpe_50k.json"))
-    pieces = packing.cut_documents(read(spark, folder, "documents"), ranks)
+    file = tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.cut_documents(read(spark, folder, "documents"), packing.read_ranks(file), packing.read_added_tokens(file))
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
