@@ -76,29 +76,37 @@ def _item_seeds(batches: Iterator[pa.RecordBatch], span: int, share: float) -> I
                     names=["seed", "item_id", "item_at", "item_words", "run"])
 
 
+def _around(words: pa.Array, centre: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words at ``offsets`` around a place of each row, which of them exist, and each row's length."""
+    bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1] // 4
+    data = np.frombuffer(words.buffers()[2], np.uint32)
+    at, length = centre[:, None] + offsets, np.diff(bounds)
+    exists = (at >= 0) & (at < length[:, None])
+    return data[np.where(exists, bounds[:-1, None] + at, 0)], exists, length
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], span: int, share: float) -> Iterator[pa.RecordBatch]:
     """Keep hits around which a run of ``span`` words (or the whole item) agrees well enough."""
+    offsets = np.arange(-span, span + MASKS[0][-1])
     for batch in batches:
-        matched, length, starts = [], [], []
-        for near, before, item, at, word in zip(*(batch.column(n).to_pylist() for n in (
-                "near", "before", "item_words", "item_at", "word_at"))):
-            near, item = np.frombuffer(near, np.uint32), np.frombuffer(item, np.uint32)
-            shift = before - at  # item word i lies at near[i + shift]
-            run = min(span, len(item))
-            low, high = max(0, -shift), min(len(item), len(near) - shift)
-            same = np.zeros(len(item) + 1, np.int64)
-            same[low + 1:high + 1] = item[low:high] == near[low + shift:high + shift]
-            total = np.cumsum(same)
-            found = total[run:] - total[:len(item) + 1 - run]
-            best = int(found.argmax())
-            matched.append(int(found[best]) if found[best] >= share * run else -1)
-            length.append(run)
-            starts.append(max(0, word - at + best))
-        keep = pa.array([m >= 0 for m in matched])
+        if not batch.num_rows:
+            continue
+        before, item_at, word = (batch.column(n).to_numpy() for n in ("before", "item_at", "word_at"))
+        near, near_exists, _ = _around(batch.column("near"), before, offsets)
+        item, item_exists, length = _around(batch.column("item_words"), item_at, offsets)
+        total = np.zeros((len(near), len(offsets) + 1), np.int32)
+        np.cumsum((near == item) & near_exists & item_exists, axis=1, out=total[:, 1:])
+        run = np.minimum(span, length)[:, None]
+        ends = np.minimum(np.arange(len(offsets)) + run, len(offsets))
+        found = np.take_along_axis(total, ends, axis=1) - total[:, :-1]
+        begin = item_at[:, None] + offsets  # only runs that lie in the item count
+        found[(begin < 0) | (begin + run > length[:, None])] = -1
+        best = found.argmax(axis=1)
+        matched, run = found[np.arange(len(found)), best], run[:, 0]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("item_id"), pa.array(matched, pa.int32()),
-             pa.array(length, pa.int32()), pa.array(starts, pa.int64())],
-            names=["doc_id", "item_id", "matched", "compared", "word"]).filter(keep)
+             pa.array(run, pa.int32()), pa.array(np.maximum(0, word + offsets[best]), pa.int64())],
+            names=["doc_id", "item_id", "matched", "compared", "word"]).filter(pa.array(matched >= share * run))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, share: float = 0.8) -> DataFrame:
