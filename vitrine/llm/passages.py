@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.bits import bit_table, is_set
 from vitrine.llm.words import Words, pieces, split_words, window_hashes
+from vitrine.operators.lookup import FREQUENT
+from vitrine.sources.tables import materialize
 
 WINDOW = 20
 RUN = 8
@@ -140,9 +142,15 @@ def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Computed twice rather than stored: the windows are larger than the texts they come from.
     found = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
              .mapInArrow(windows, "words long, doc_id long, place long, again boolean"))
-    first = (found.groupBy("words").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("times"))
-             .where("times > 1").select("words", "first"))
-    later = found.join(first, "words").where("doc_id > first OR again")
+    first = materialize(found.groupBy("words").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("times"))
+                        .where("times > 1"))
+    # The most frequent windows are looked up by broadcast; their rows are dealt out by place instead.
+    least = (first.agg(F.sum("times")).first()[0] or 0) / FREQUENT
+    frequent = first.where(F.col("times") > least).select("words", F.col("first").alias("often"))
+    own = F.when(F.col("often").isNull(), F.col("words")).otherwise(F.xxhash64("doc_id", "place"))
+    later = (found.join(F.broadcast(frequent), "words", "left").withColumn("words", own)
+             .join(first.select("words", "first"), "words", "left")
+             .where("doc_id > coalesce(often, first) OR (again AND coalesce(often, first) IS NOT NULL)"))
     return (later.groupBy("doc_id", F.shiftrightunsigned("place", 32).alias("text_crc"))
             .agg(F.collect_list(F.col("place").bitwiseAND((1 << 32) - 1).cast("int")).alias("starts")))
 
