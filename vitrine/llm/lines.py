@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.lookup import FREQUENT
 from vitrine.sources.tables import materialize
 
 WHITE = b" \t\n\x0b\x0c\r"
 SLOTS = 4
-# Filters up to this size are sent to the tasks; beyond it every line is looked up instead.
-SENT_FILTER_BYTES = 48 << 20
+# References that meet one copy of a filter.
+REFERENCES_PER_FILTER = 250_000
 
 
 def line_key(line: bytes, characters: int) -> bytes | None:
@@ -200,27 +201,47 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
                     gone.select("key").distinct())
 
 
-def _probably_shared(references: DataFrame, filters: DataFrame) -> DataFrame:
-    """References whose line may be in enough documents, by the filters alone."""
-    if (filters.agg(F.sum(F.length("cells"))).first()[0] or 0) > SENT_FILTER_BYTES:
-        return references
-    held = {r["shard"]: r["cells"] for r in filters.collect()}
-    shards = filters.agg(F.max("n_shards")).first()[0] or 1
-    sent = references.sparkSession.sparkContext.broadcast(held)
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {shard: CuckooFilter(table=bytes(cells)) for shard, cells in sent.value.items()}
-        for batch in batches:
-            keys, shard = key_numbers(batch.column("key")), batch.column("shard").to_numpy()
-            keep = np.zeros(len(shard), bool)
-            for s in np.unique(shard):
-                if s in tables:
-                    own = shard == s
-                    keep[own] = tables[s].may_hold(keys[own])
-            yield batch.select(["key", "doc_id"]).filter(pa.array(keep))
-
-    return (references.withColumn("shard", _shard("key", F.lit(shards)))
-            .mapInArrow(probe, "key binary, doc_id long"))
+def _probe_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the references that the filter in front of them may hold."""
+    part, held = None, None
+    for batch in batches:
+        parts, cells = batch.column("part").to_numpy(), batch.column("cells")
+        keep = np.zeros(batch.num_rows, bool)
+        starts = np.flatnonzero(np.diff(parts, prepend=-1 if part is None else part)).tolist()
+        for begin, end in zip([0, *starts], [*starts, batch.num_rows]):
+            if begin == end:
+                continue
+            if parts[begin] != part:
+                part, held = parts[begin], None
+            if cells[begin].is_valid:
+                held = CuckooFilter(table=cells[begin].as_py())
+                begin += 1
+            if held is not None and begin < end:
+                keep[begin:end] = held.may_hold(key_numbers(batch.column("key")[begin:end]))
+        yield batch.select(["key", "doc_id"]).filter(pa.array(keep))
+
+
+def _probably_shared(index: LineIndex) -> DataFrame:
+    """References whose line may be in enough documents, by the filters alone.
+
+    References are dealt to the filter of their shard, of which a busy shard has several copies. Lines
+    that very many documents hold, at most ``FREQUENT``, need no filter and don't move.
+    """
+    total = index.references.count()
+    frequent = F.broadcast(index.counts.where((F.col("n_docs") > total / FREQUENT) & (F.col("n_docs") >= index.min_docs))
+                           .select("key"))
+    shards = index.filters.agg(F.max("n_shards")).first()[0] or 1
+    copies = total // (shards * REFERENCES_PER_FILTER) + 1
+    part = lambda copy: F.col("shard") * F.lit(copies) + copy
+    filters = (index.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+               .select(F.lit(None).cast("binary").alias("key"), F.lit(None).cast("long").alias("doc_id"),
+                       part(F.col("copy")).cast("long").alias("part"), "cells"))
+    asked = (index.references.join(frequent, "key", "left_anti").withColumn("shard", _shard("key", F.lit(shards)))
+             .select("key", "doc_id", part(F.pmod(F.xxhash64("doc_id"), F.lit(copies))).cast("long").alias("part"),
+                     F.lit(None).cast("binary").alias("cells")))
+    dealt = filters.unionByName(asked).repartition("part").sortWithinPartitions("part", F.col("cells").isNull())
+    return (dealt.mapInArrow(_probe_sorted, "key binary, doc_id long")
+            .unionByName(index.references.join(frequent, "key", "left_semi").select("key", "doc_id")))
 
 
 def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
@@ -232,7 +253,7 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     as they are. Lines are judged without outer white space and regardless of A-Z case.
     """
     shared = index.counts.where(F.col("n_docs") >= index.min_docs).select("key", "largest_doc")
-    drops = (_probably_shared(index.references, index.filters).join(shared, "key")
+    drops = (_probably_shared(index).join(shared, "key")
              .where(F.col("doc_id") != F.col("largest_doc"))
              .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("key").alias("_drop")))
     kept = docs.drop("n_lines", "n_dropped", "_drop", "_doc_id")
