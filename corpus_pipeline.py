@@ -16,9 +16,26 @@ from vitrine.llm.queries import read, tokenizer_file
 from vitrine.sources.tables import materialize
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def short_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of 1000 rows; the default of 10,000 costs each task much memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    """Hand texts to Python in batches of 1000 rows; the default of 10,000 costs each task much memory.
+
+    The setting has to hold while a stage's result is computed; ``run`` puts it back at the end.
+    """
+    spark.conf.set(BATCH_ROWS, "1000")
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all but the ``used`` columns in one, so that no stage's own columns clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None).cast("struct<none: int>")).alias("_others"))
+
+
+def put_back(docs: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """Undo ``set_aside``: the original ``columns`` in their order."""
+    return docs.select(*[F.col(c) if c in used else F.col("_others")[c].alias(c) for c in columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,17 +47,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     samples = language.learn_languages(docs)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.identify_language(docs, samples)
-    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    judged = language.identify_language(set_aside(docs, "doc_id", "text"), samples)
+    return put_back(judged.where(F.col("lang_pred") != language.UNKNOWN), docs.columns, "doc_id", "text")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take long lines that 5 or more documents share out of all but one of them."""
     short_batches(spark)
-    kept = lines.drop_shared_lines(docs, lines.index_lines(docs))
+    kept = put_back(lines.drop_shared_lines(set_aside(docs, "doc_id", "text"), lines.index_lines(docs)),
+                    docs.columns, "doc_id", "text")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def with_text_keys(docs: DataFrame) -> DataFrame:
@@ -68,10 +86,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Different texts under one id are judged as documents of their own.
     """
     short_batches(spark)
-    keyed = with_text_keys(docs)
+    keyed = with_text_keys(set_aside(docs, "doc_id", "text"))
     copies = (near_duplicates.find_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
               .where("NOT kept").select(F.col("doc_id").alias("_key")))
-    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
+    return put_back(keyed.join(copies, "_key", "left_anti"), docs.columns, "doc_id", "text")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -86,8 +104,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     The places are returned with a check sum of the token ids, which are larger than the texts.
     """
     short_batches(spark)
-    ranks = packing.read_ranks(tokenizer_file("byte_bpe_50k.json"))
-    pieces = packing.cut_documents(docs, ranks)
+    file = tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.cut_documents(docs, packing.read_ranks(file), packing.read_added_tokens(file))
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -103,6 +121,10 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of the folder."""
     docs = read(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder))
+    before = spark.conf.get(BATCH_ROWS)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, folder))
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs
