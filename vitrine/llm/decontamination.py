@@ -158,4 +158,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = S
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark; rows without an id stay."""
     found = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
