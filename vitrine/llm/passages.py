@@ -28,6 +28,7 @@ RUN = 8
 ROWS = 2                # rows of the sketch
 WIDTH = 1 << 27         # cells per row; the tasks get one bit for each
 RANGE = 1 << 16         # cells merged together
+PIECE_BYTES = 2 << 20   # text that a task works on at a time
 
 
 def _sliding(values: np.ndarray, size: int, best) -> np.ndarray:
@@ -66,7 +67,7 @@ def _partition_sketch(batches: Iterator[pa.RecordBatch], window: int) -> Iterato
     """Counts of a partition's anchors by cell range: cells seen once, and those seen again twice."""
     for batch in batches:
         cells = [np.empty(0, np.uint64)]
-        for begin, end in pieces(batch.column("text")):
+        for begin, end in pieces(batch.column("text"), PIECE_BYTES):
             own = window_anchors(split_words(batch.column("text").slice(begin, end - begin)), window)[2]
             cells += [sketch_cells(own, row) for row in range(ROWS)]
         seen, times = np.unique(np.concatenate(cells), return_counts=True)
@@ -127,7 +128,7 @@ def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
-            for begin, end in pieces(batch.column("text")):
+            for begin, end in pieces(batch.column("text"), PIECE_BYTES):
                 words = split_words(batch.column("text").slice(begin, end - begin))
                 at, anchors, _ = window_anchors(words, window)
                 for row in range(ROWS):
