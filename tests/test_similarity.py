@@ -182,6 +182,33 @@ def test_embedding_drift_is_close_to_brute_force(spark, request, root_name):
     assert np.mean([abs(drift[i].kept - len(set(old[i]) & set(new[i]))) for i in old]) <= 2
 
 
+def test_spherical_means_find_separate_groups():
+    rng = np.random.default_rng(4)
+    centres = np.eye(6, 16)
+    rows = np.repeat(centres, 30, axis=0) + rng.normal(scale=0.02, size=(180, 16))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    means = sim.spherical_means(rows, 6, seed=1)
+    assert sorted((means @ centres.T).argmax(axis=1)) == list(range(6)) and (means @ centres.T).max(axis=1).min() > 0.99
+    assert len(sim.spherical_means(np.repeat(centres[:1], 9, axis=0), 4, seed=1)) == 1
+
+
+def test_cells_fitted_on_a_sample_hold_every_vector(spark, monkeypatch):
+    monkeypatch.setattr(sim, "SAMPLE_PER_CELL", 8)
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 128))
+    vectors = np.repeat(centres, 50, axis=0) + rng.normal(scale=0.3, size=(2000, 128))
+    cands = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "cid long, vec array<float>")
+    index = sim.build_vector_index(cands, cells=40)
+    assert index.sizes.sum() == 2000 and 20 <= index.cells <= 60
+    seeds = cands.where("cid % 20 = 0").withColumnRenamed("cid", "sid")
+    exact = {(r.sid, r.cid): r.score for r in sim.exact_top_k(seeds, cands, 10).collect()}
+    found = sim.approx_top_k(seeds, index, 10, count_compared=True).collect()
+    hits = [r for r in found if (r.sid, r.cid) in exact]
+    assert len(found) == 1000 and len(hits) >= 900
+    assert all(r.score == pytest.approx(exact[r.sid, r.cid], abs=1e-11) for r in hits)
+    assert np.mean([r.compared for r in found]) < 1000
+
+
 def test_vectors_with_infinite_elements_are_indexed_but_never_found(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=128).tolist()) for i in range(30)] + [(99, [float("nan")] * 128)]
