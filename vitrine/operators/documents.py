@@ -6,14 +6,38 @@ with ``try_variant_get``, so a malformed or oddly typed document yields nulls, n
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.vectors import INDEX_DIM, vector_status
 
-# Write rules of the collection, in checking order, with their messages.
-REQUIRED_FIELDS = ["product_id", "product_sku", "product_name", "product_properties",
-                   "product_created_at"]
+
+class Rule(NamedTuple):
+    """A write rule of a collection: what a field must satisfy, and the message if it doesn't.
+
+    ``check`` is ``required`` (not null), ``type`` (a value of the Spark type ``argument``),
+    ``items`` (an array whose elements are all of that type) or ``object`` (text of a JSON object).
+    All but ``required`` accept null. Rules are plain rows, so they can be kept in a file or table.
+    """
+
+    field: str
+    check: str
+    message: str
+    argument: str | None = None
+
+
+# The rules of the product collection, in checking order.
+COLLECTION_RULES = [
+    Rule("product_id", "required", "missing product_id"),
+    Rule("product_sku", "required", "missing product_sku"),
+    Rule("product_name", "required", "missing product_name"),
+    Rule("product_properties", "required", "missing product_properties"),
+    Rule("product_created_at", "required", "missing product_created_at"),
+    Rule("product_properties", "object", "properties not an object"),
+    Rule("product_embeddings", "items", "bad embedding element", "double"),
+]
 
 
 def document_variant(text: Column) -> Column:
@@ -62,15 +86,32 @@ def vector_validity_counts(vectors: DataFrame, dim: int = INDEX_DIM) -> DataFram
                  F.count("product_deleted_at").alias("deleted")))
 
 
-def validate_documents(vectors: DataFrame) -> DataFrame:
-    """Every row with its list of broken write rules (empty when valid)."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED_FIELDS]
-    checks.append(F.when(top_level(document_variant(F.col("product_properties"))).isNull(),
-                         F.lit("properties not an object")))
-    checks.append(F.when(F.exists("product_embeddings", lambda x: x.isNull()),
-                         F.lit("bad embedding element")))
-    return (vectors.withColumn("violations", F.array_compact(F.array(*checks)))
-            .withColumn("valid", F.size("violations") == 0))
+def breaks_rule(value: Column, rule: Rule) -> Column:
+    """Whether a field's value breaks a rule (false or null if it doesn't)."""
+    if rule.check == "required":
+        return value.isNull()
+    if rule.check == "type":
+        return value.isNotNull() & value.cast("string").try_cast(rule.argument).isNull()
+    if rule.check == "items":
+        return F.exists(value, lambda x: x.try_cast(rule.argument).isNull())
+    if rule.check == "object":
+        return value.isNotNull() & top_level(document_variant(value)).isNull()
+    raise ValueError(f"unknown check {rule.check!r} of field {rule.field!r}")
+
+
+def validate_documents(documents: DataFrame, rules: list[Rule] = COLLECTION_RULES) -> DataFrame:
+    """Every row with the messages of the rules it breaks, in their order (empty when valid).
+
+    A field that the table lacks counts as null in every row.
+    """
+    broken = []
+    for rule in rules:
+        if rule.field in documents.columns:
+            broken.append(F.when(breaks_rule(F.col(f"`{rule.field}`"), rule), F.lit(rule.message)))
+        elif rule.check == "required":
+            broken.append(F.lit(rule.message))
+    violations = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    return documents.withColumn("violations", violations).withColumn("valid", F.size("violations") == 0)
 
 
 def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
