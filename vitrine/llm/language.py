@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.ranking import rank_within
+
 UNKNOWN = "und"
 CACHED_WORDS = 200_000
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -123,9 +125,9 @@ def learn_languages(labelled: DataFrame, documents: int = 150, characters: int =
     Rows without a text or label teach nothing.
     """
     texts = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
-    by_hash = Window.partitionBy("lang").orderBy("hash")
-    chosen = (texts.select("lang", "hash").distinct()
-              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents).drop("place"))
+    # Ranked in two rounds, as one language may have most of the texts.
+    chosen = rank_within(texts.select("lang", "hash").distinct(), ["lang"], [F.col("hash")], k=documents,
+                         salt_col="hash", salt_buckets=64).drop("rank")
     starts = F.greatest(F.length("text") - characters, F.lit(0)) + 1
     part = F.substr("text", (F.pmod("hash", starts) + 1).cast("int"), F.lit(characters))
     rows = (texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash")
