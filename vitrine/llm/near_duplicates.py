@@ -29,7 +29,8 @@ BANDS, BAND = 32, 5          # misses a pair of similarity 0.8 three times in a
 REGISTERS = BANDS * BAND
 BASE, RATE = 1.001, 20.0     # the registers' exponential scale
 PIVOTS = 4
-BLOCK = 2048
+BLOCK = 2048                 # documents compared with as many others in one task,
+BLOCK_BYTES = 32 << 20       # or fewer if their texts are long
 _FACTORS = (mix64(np.arange(REGISTERS, dtype=np.uint64), 7) | np.uint64(1)).astype(np.uint32)
 _OFFSETS = mix64(np.arange(REGISTERS, dtype=np.uint64), 8).astype(np.uint32)
 
@@ -91,8 +92,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                  pa.array([int(mix64(s, 3).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                  pa.array([int(mix64(s, 4).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                  pa.array([next(made).tobytes() if len(s) else None for s in sets], pa.binary()),
-                 batch.column("text_crc").slice(begin, end - begin)],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "registers", "text_crc"])
+                 batch.column("text_crc").slice(begin, end - begin), batch.column("n_bytes").slice(begin, end - begin)],
+                names=["doc_id", "n_shingles", "sum_a", "sum_b", "registers", "text_crc", "n_bytes"])
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,14 +233,16 @@ def _links_across(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, te
     The largest group of a bucket isn't compared with itself; all other members are compared
     with the whole bucket, in blocks of bounded size.
     """
-    known = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    known = materialize(known)
-    sizes = known.groupBy("band", "bucket", "component").agg(F.count(F.lit(1)).alias("members"))
+    about = (sketches.select("doc_id", "n_bytes").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .withColumn("component", F.coalesce("component", "doc_id")))
+    known = materialize(buckets.join(about, "doc_id"))
+    sizes = known.groupBy("band", "bucket", "component").agg(F.count(F.lit(1)).alias("members"),
+                                                             F.sum("n_bytes").alias("bytes"))
     mixed = (sizes.groupBy("band", "bucket").agg(F.max(F.struct("members", "component")).component.alias("main"),
-                                                 F.sum("members").alias("members"), F.count(F.lit(1)).alias("parts"))
+                                                 F.sum("members").alias("members"), F.sum("bytes").alias("bytes"),
+                                                 F.count(F.lit(1)).alias("parts"))
              .where("parts > 1").drop("parts"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int")
     rows = known.join(mixed, ["band", "bucket"]).withColumns({
         "stray": F.col("component") != F.col("main"), "blocks": blocks,
         "own": F.pmod(F.xxhash64("doc_id"), blocks).cast("int")})
@@ -269,17 +272,18 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     linked with the copies of all its texts and the near copies of one of them. Rows without an id
     have no component and are kept.
     """
-    source = docs.select(F.col("doc_id").cast("long"), "text", F.crc32(F.col("text").cast("binary")).alias("text_crc"))
+    source = docs.select(F.col("doc_id").cast("long"), "text", F.crc32(F.col("text").cast("binary")).alias("text_crc"),
+                         F.octet_length("text").cast("long").alias("n_bytes"))
     rows = materialize(source.mapInArrow(
         lambda b: _sketches(b, words),
-        "doc_id long, n_shingles long, sum_a long, sum_b long, registers binary, text_crc long"))
+        "doc_id long, n_shingles long, sum_a long, sum_b long, registers binary, text_crc long, n_bytes long"))
     usable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     same = ["n_shingles", "sum_a", "sum_b"]
     first = usable.groupBy(*same).agg(F.min("doc_id").alias("first"))
     member = materialize(usable.select("doc_id", *same).join(first, same).select("doc_id", "first").distinct())
     # One document for each distinct set; repeated ids would repeat it.
     sketches = materialize(usable.join(first, same).where("doc_id = first")
-                           .select("doc_id", "n_shingles", "registers", "text_crc").dropDuplicates(["doc_id"]))
+                           .select("doc_id", "n_shingles", "registers", "text_crc", "n_bytes").dropDuplicates(["doc_id"]))
     buckets = sketches.mapInArrow(_bands, "band int, bucket long, doc_id long")
     crowded = buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     buckets = materialize(buckets.join(crowded, ["band", "bucket"]))
