@@ -167,9 +167,30 @@ def test_update_flattens_only_changed_documents(spark, scratch, monkeypatch):
     monkeypatch.setattr(se, "flat_documents", recorded)
     version = search_jobs.update_text_index(new, f"{scratch}/index", version)
     assert sorted(flattened) == [2, 4]
-    updated = search_jobs._postings(spark, f"{scratch}/index", version).drop("bucket")
+    updated = search_jobs._postings(spark, f"{scratch}/index", version)
     rebuilt = se.build_text_index(se.document_terms(flat_documents(new)))
     assert sorted(map(tuple, updated.collect())) == sorted(map(tuple, rebuilt.collect()))
+    assert {r.product_id for r in spark.read.parquet(f"{scratch}/index/v={version}").collect()} == {2, 4}
+
+
+def test_updates_add_postings_until_the_index_is_written_anew(spark, scratch, monkeypatch):
+    # Made-up product documents for the test.
+    monkeypatch.setattr(search_jobs, "MAX_SEGMENTS", 2)
+    ddl = "product_id long, product_sku string, product_properties string"
+    products = {i: f'{{"x": "lamp number{i}"}}' for i in range(5)}
+    frame = lambda: spark.createDataFrame([(i, "a", p) for i, p in products.items()], ddl)
+    version = search_jobs.save_text_index(se.document_terms(se.flat_documents(frame())), f"{scratch}/index", buckets=2)
+    sizes = []
+    for change in ({0: '{"x": "chair"}'}, {1: '{"x": "chair lamp"}'}, {}):
+        products |= change
+        if not change:
+            del products[2], products[3]
+        version = search_jobs.update_text_index(frame(), f"{scratch}/index", version)
+        rebuilt = se.build_text_index(se.document_terms(se.flat_documents(frame())))
+        assert (sorted(map(tuple, search_jobs._postings(spark, f"{scratch}/index", version).collect()))
+                == sorted(map(tuple, rebuilt.collect())))
+        sizes.append(search_jobs._stats(spark, f"{scratch}/index", version)["segments"])
+    assert sizes == [[0, 1], [2], [2]]
 
 
 def test_reindex_describes_both_indexes(spark, sample_root, scratch):
