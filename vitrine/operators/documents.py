@@ -146,8 +146,12 @@ def sku_conflicts(entities: DataFrame) -> DataFrame:
 
 
 def lookup_by_sku(requests: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per distinct request: the lowest product id with exactly that SKU, and how many match."""
-    by_sku = (vectors.groupBy("product_sku")
+    """Per distinct request: the lowest product id with exactly that SKU, and how many match.
+
+    Only products that a request asks for are grouped; with few requests the table isn't shuffled.
+    """
+    asked = requests.select(F.col("arg").alias("product_sku")).distinct()
+    by_sku = (vectors.select("product_sku", "product_id").join(asked, "product_sku", "left_semi").groupBy("product_sku")
               .agg(F.min("product_id").alias("product_id"), F.count(F.lit(1)).alias("matches")))
     return (requests.join(by_sku, requests["arg"] == by_sku["product_sku"], "left")
             .select("request_id", "arg", "product_id",
