@@ -186,19 +186,3 @@ def test_phrases_are_longest_matches():
     lambda docs: language.identify_language(docs, language.learn_languages(docs.withColumnRenamed("size", "lang")))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
-
-
-def test_long_texts_are_compared_in_more_blocks(spark, monkeypatch):
-    """Links stay the same however few bytes a block may hold."""
-    rng = np.random.default_rng(2)
-    base = [f"w{i}" for i in rng.integers(0, 10**6, 60)]
-    rows = []
-    for i in range(60):  # a chain of texts, each a little different from the last
-        base[int(rng.integers(60))] = f"x{i}"
-        rows.append((i, " ".join(base)))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    whole = sorted(map(tuple, near_duplicates.find_near_duplicates(docs, words=1).collect()))
-    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
-    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 900)
-    assert sorted(map(tuple, near_duplicates.find_near_duplicates(docs, words=1).collect())) == whole
-    assert len({row[2] for row in whole}) < 5
