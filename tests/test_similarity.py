@@ -227,3 +227,27 @@ def test_approximate_jobs_find_most_exact_neighbours(spark, small_root, job):
     exact = {(r[key], r[other]) for r in getattr(jobs, exact_job)(spark, small_root).select(key, other).collect()}
     found = {(r[key], r[other]) for r in getattr(jobs, job)(spark, small_root).collect()}
     assert len(exact & found) >= 0.9 * len(exact)
+
+
+def test_exact_search_never_holds_a_block_of_candidates(spark, sample_root, capsys):
+    valid = sim.valid_candidates(jobs._vectors(spark, sample_root))
+    sim.exact_top_k(valid.withColumnRenamed("cid", "sid"), valid, 20).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "CoGroup" not in plan
+
+
+def test_approximate_search_keeps_one_row_per_seed_between_its_steps(spark, small_root, monkeypatch):
+    valid = sim.materialize(sim.valid_candidates(jobs._vectors(spark, small_root)))
+    index, rows, store = sim.build_vector_index(valid), [], sim.materialize
+    monkeypatch.setattr(sim, "materialize", lambda df: (kept := store(df), rows.append(kept.count()))[0])
+    found = sim.approx_top_k(valid.withColumnRenamed("cid", "sid"), index, 20).count()
+    assert found == 20 * valid.count() and rows and max(rows) <= valid.count()
+
+
+def test_many_equal_vectors_tie_by_id_over_all_batches(monkeypatch):
+    monkeypatch.setattr(sim, "CAND_CHUNK", 50)
+    unit = np.eye(4, 8)
+    cands = np.vstack([np.repeat(unit[:1], 300, axis=0), unit[1:]])
+    ids = np.random.default_rng(2).permutation(303)
+    top = sim._chunked_top_k(np.array([7]), unit[:1], ids, cands, 20)
+    assert list(top["cid"]) == sorted(ids[:300])[:20] and set(top["score"]) == {1.0}
