@@ -212,3 +212,12 @@ def test_both_flatten_paths_agree_on_assembled_documents(spark, request, root_na
     assert rows
     for r in rows:
         assert r.product_flat_props == tx.flatten_document(r.product_properties), r.product_id
+
+
+def test_flattening_packs_a_slice_of_documents_at_a_time(monkeypatch):
+    import pyarrow as pa
+
+    from vitrine.functions import text as tx
+    monkeypatch.setattr(tx, "DOCUMENTS_AT_ONCE", 2)
+    flat = tx._flatten_batch(pa.array(['{"a":1}', None, '{"b":"x"}', "[", '{"c":2.50}']))
+    assert flat.to_pylist() == ['a="1"', "", 'b="x"', "", 'c="2.5"'] and len(tx._flatten_batch(pa.array([], pa.string()))) == 0
