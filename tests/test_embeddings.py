@@ -109,3 +109,26 @@ def test_refresh_without_stale_products_returns_its_own_rows(spark, sample_root,
     products = jobs.product_view(spark, sample_root).select("product_id").collect()
     assert sorted(r.product_id for r in rows) == sorted(r.product_id for r in products)
     assert latest_version(spark, scratch) == 0
+
+
+def test_token_sums_are_made_from_bounded_parts_of_a_batch(monkeypatch):
+    import pyarrow as pa
+
+    from vitrine.operators import embeddings as em
+    monkeypatch.setattr(em, "TOKENS_AT_ONCE", 4)
+    tokens = [[f"t{i % 7}"] * (i % 3) + [f"u{i}"] for i in range(20)]
+    hashes = [[hash_ for token in row for hash_ in (int(token[1:]) * 77 + 5, int(token[1:]) * 31)] for row in tokens]
+    batch = pa.RecordBatch.from_pydict({"tokens": tokens, "hashes": hashes})
+
+    def added(parts):
+        sums = {}
+        for part in parts:
+            for key, n, values in zip(*part.to_pydict().values()):
+                old = sums.get(key, (0, [0] * 128))
+                sums[key] = old[0] + n, [a + b for a, b in zip(old[1], values)]
+        return sums
+
+    parts = list(em._neighbour_sums(iter([batch]), 10))
+    assert len(parts) > 1 and max(part.num_rows for part in parts) <= 6
+    monkeypatch.setattr(em, "TOKENS_AT_ONCE", 10 ** 6)
+    assert added(parts) == added(em._neighbour_sums(iter([batch]), 10))
