@@ -105,6 +105,23 @@ def test_top_10_is_the_head_of_the_full_ranking(spark, sample_root):
     assert full == top and top
 
 
+def test_best_hits_are_found_block_by_block(spark, monkeypatch):
+    # Made-up documents and queries for the test.
+    docs = {i: " ".join(["lamp"] * (1 + i % 7) + ["red"] * (i % 3) + [f"w{i % 5}"]) for i in range(60)}
+    queries = {1: "lamp", 2: "red lamp", 3: "w3 RED", 4: "nowhere", 5: "Lamp red", 6: None}
+    monkeypatch.setattr(se, "POSTINGS_AT_ONCE", 40)
+    doc_terms = se.document_terms(spark.createDataFrame(list(docs.items()), "product_id bigint, flat string"))
+    df_q = spark.createDataFrame(list(queries.items()), "request_id bigint, arg string")
+    found = se.text_search(se.build_text_index(doc_terms), *se.corpus_stats(doc_terms), df_q, k=4).collect()
+    expected = _brute_force_bm25(docs, queries)
+    for rid in queries:
+        best = sorted((-round(s, 9), d) for (q, d), s in expected.items() if q == rid)[:4]
+        assert [r.product_id for r in sorted(found, key=lambda r: r["rank"]) if r.request_id == rid] == [d for _, d in best]
+    weights = spark.createDataFrame([("lamp", i, 1.0 + i % 7) for i in range(200)], "term string, product_id bigint, w double")
+    rows = se._best_of_blocks(weights, spark.createDataFrame([(1, "lamp")], "_query bigint, query string"), 4, 9).count()
+    assert 4 <= rows <= 4 * 5  # not one row per matching product
+
+
 def test_index_postings_are_consistent(spark, sample_root, scratch):
     postings = search_jobs.build_text_index(spark, sample_root, out=scratch)
     summary = search_jobs.index_summary(spark, sample_root).first()
