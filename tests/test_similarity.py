@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -251,3 +253,17 @@ def test_many_equal_vectors_tie_by_id_over_all_batches(monkeypatch):
     ids = np.random.default_rng(2).permutation(303)
     top = sim._chunked_top_k(np.array([7]), unit[:1], ids, cands, 20)
     assert list(top["cid"]) == sorted(ids[:300])[:20] and set(top["score"]) == {1.0}
+
+
+def test_comparing_holds_few_scores_at_a_time_and_small_catalogs_use_all_tasks():
+    rng = np.random.default_rng(5)
+    seeds, cands = rng.normal(size=(600, 128)), rng.normal(size=(20000, 128))
+    best = sim._Best(600, 20)
+    tracemalloc.start()
+    sim._compare(best, seeds / np.linalg.norm(seeds, axis=1)[:, None], np.arange(20000),
+                 cands / np.linalg.norm(cands, axis=1)[:, None])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    for seeds, cands in [(700, 20000), (20000, 20000), (200000, 200000)]:
+        assert np.prod(sim._block_counts(24, seeds, cands)) >= 10
