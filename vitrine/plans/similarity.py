@@ -269,8 +269,8 @@ def ann_recall_at_20(spark: SparkSession, root: str) -> DataFrame:
 def search_then_recommend(spark: SparkSession, root: str) -> DataFrame:
     """For each search, the products most similar to its best hit."""
     from vitrine.plans.search import text_search_top_10
-    best = (text_search_top_10(spark, root).where(F.col("rank") == 1)
-            .select("request_id", F.col("product_id").alias("seed")))
+    best = materialize(text_search_top_10(spark, root).where(F.col("rank") == 1)
+                       .select("request_id", F.col("product_id").alias("seed")))
     valid = materialize(sim.valid_candidates(_vectors(spark, root)))
     top = sim.exact_top_k(sim.seed_vectors(best, valid), valid, TOP_K)
     return (sim.attach(best, top)
