@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
 from vitrine.operators import embeddings as em
 from vitrine.operators.lookup import left_lookup
@@ -132,3 +133,14 @@ def test_token_sums_are_made_from_bounded_parts_of_a_batch(monkeypatch):
     assert len(parts) > 1 and max(part.num_rows for part in parts) <= 6
     monkeypatch.setattr(em, "TOKENS_AT_ONCE", 10 ** 6)
     assert added(parts) == added(em._neighbour_sums(iter([batch]), 10))
+
+
+def test_equal_keys_are_added_up_over_small_parts(monkeypatch):
+    monkeypatch.setattr(em, "SUMS_AT_ONCE", 8)
+    keys = [f"k{i // 5:02d}" for i in range(50)]
+    batch = em._sum_rows(pa.array(keys), np.ones(50, np.int64), np.arange(50 * em.VECTOR_SIZE, dtype=np.int64).reshape(50, -1))
+    parts = list(em._merge_sorted(iter([batch, batch.slice(0, 0)]), False))
+    assert max(part.num_rows for part in parts) <= 8
+    merged = pa.Table.from_batches(parts)
+    assert merged["key"].to_pylist() == sorted(set(keys)) and merged["n"].to_pylist() == [5] * 10
+    assert merged["sums"][0].as_py()[0] == sum(i * em.VECTOR_SIZE for i in range(5))
