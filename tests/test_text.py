@@ -122,6 +122,25 @@ def test_best_hits_are_found_block_by_block(spark, monkeypatch):
     assert 4 <= rows <= 4 * 5  # not one row per matching product
 
 
+def test_all_hits_are_ranked_over_several_blocks_without_moving_them(spark, monkeypatch):
+    # Made-up documents and queries for the test.
+    docs = {i: " ".join(["lamp"] * (1 + i % 7) + ["red"] * (i % 3) + [f"w{i % 5}"]) for i in range(60)}
+    queries = {1: "lamp", 2: "red lamp", 3: "w3 RED", 4: "nowhere", 5: "Lamp red", 6: None}
+    monkeypatch.setattr(se, "POSTINGS_AT_ONCE", 40)
+    doc_terms = se.document_terms(spark.createDataFrame(list(docs.items()), "product_id bigint, flat string"))
+    names = spark.createDataFrame([(i, f"name {i}" if i % 4 else None) for i in docs], "product_id bigint, name string")
+    df_q = spark.createDataFrame(list(queries.items()), "request_id bigint, arg string")
+    found = se.text_search(se.build_text_index(doc_terms), *se.corpus_stats(doc_terms), df_q, products=names)
+    rows, expected = found.collect(), _brute_force_bm25(docs, queries)
+    for rid in queries:
+        best = [d for _, d in sorted((-round(s, 9), d) for (q, d), s in expected.items() if q == rid)]
+        own = sorted((r for r in rows if r.request_id == rid), key=lambda r: r["rank"])
+        assert [(r["rank"], r.product_id, r.name) for r in own] == [
+            (at, d, f"name {d}" if d % 4 else None) for at, d in enumerate(best, 1)]
+    after, scored, _ = found._jdf.queryExecution().optimizedPlan().toString().partition("MapInArrow")
+    assert scored and "Sort" not in after and "Repartition" not in after
+
+
 def test_index_postings_are_consistent(spark, sample_root, scratch):
     postings = search_jobs.build_text_index(spark, sample_root, out=scratch)
     summary = search_jobs.index_summary(spark, sample_root).first()
