@@ -35,6 +35,32 @@ def test_blocked_top_k_equals_single_block(spark, sample_root):
     assert one == many and one
 
 
+def test_vectors_compared_with_each_other_equal_a_two_sided_search(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(60)]
+    rows += rows[:5] + [(100 + i, rows[9][1]) for i in range(6)]                # repeated ids and equal vectors
+    rows += [(200, [float("inf")] * 8), (201, [float("nan")] + [1.0] * 7)]      # take no part
+    seeds = spark.createDataFrame(rows, "sid long, vec array<float>")
+    for taken in (seeds, seeds.limit(0), seeds.where("sid >= 200"), seeds.where("sid in (3, 200)")):
+        for block_rows in (None, 9, 2):
+            two_sided = sim.exact_top_k(taken, taken.withColumnRenamed("sid", "cid"), 4, block_rows=block_rows)
+            assert sorted(map(tuple, sim.exact_top_k(taken, k=4, block_rows=block_rows).collect())) == sorted(
+                map(tuple, two_sided.collect()))
+
+
+@pytest.mark.parametrize("name", ["catalog_recommendations_exact"])
+def test_whole_tables_are_not_shipped_as_seeds_and_as_candidates(spark, sample_root, capsys, name):
+    getattr(jobs, name)(spark, sample_root).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Union" not in plan
+
+
+def test_vectors_compared_with_each_other_are_copied_less_often():
+    for n in (20_000, 50_000, 200_000):
+        blocks = sim._own_blocks(12, n)
+        assert blocks * (blocks + 1) / 2 >= 12 and blocks <= 0.75 * sum(sim._block_counts(24, n, n))
+
+
 def test_approximate_recall_and_exact_scores(spark, small_root):
     valid = sim.valid_candidates(jobs._vectors(spark, small_root))
     seeds = valid.withColumnRenamed("cid", "sid")

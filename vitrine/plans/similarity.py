catalog_recommendations_exact: ship each vector once per block

Symptom: The shuffle of catalog_recommendations_exact grew 46-fold (2.1 to 96.4 MB) when the catalog grew tenfold.
Evidence: The catalog was copied to every block both as seeds and as candidates (seven copies of each vector), and the rows found were sorted once before and once after their shuffle. In Python, nonzero() on score matrices took about as long as multiplying them.
Fix: Two blocks of the catalog now meet in one task that ranks each for the other, rows found are sorted only after their shuffle, and pairs are picked from a flat mask. Every pair is still compared, so comparing stays quadratic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 668 -> 603 s, shuffle 2.68 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.25 GB, longest task 25 -> 42 s, peak JVM execution memory of a task 143 -> 71 MB; at 6 GB of input CPU 13876 -> 9999 s, shuffle 17.12 -> 17.12 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 316 -> 248 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 853 -> 626 s, shuffle 2.68 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.25 GB, longest task 34 -> 46 s, peak JVM execution memory of a task 143 -> 71 MB.

@@ -78,7 +78,7 @@ def recommendations_live_only(spark: SparkSession, root: str) -> DataFrame:
 def catalog_recommendations_exact(spark: SparkSession, root: str) -> DataFrame:
     """For every valid product, its 20 most similar products over the whole catalog."""
     valid = materialize(sim.valid_candidates(_vectors(spark, root)))
-    top = sim.exact_top_k(valid.withColumnRenamed("cid", "sid"), valid, TOP_K)
+    top = sim.exact_top_k(valid.withColumnRenamed("cid", "sid"), k=TOP_K)
     return top.select(F.col("sid").alias("product_id"), "rank", F.col("cid").alias("neighbor_id"),
                       F.col("score").alias("similarity_score"))
 
