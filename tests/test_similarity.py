@@ -48,7 +48,7 @@ def test_vectors_compared_with_each_other_equal_a_two_sided_search(spark):
                 map(tuple, two_sided.collect()))
 
 
-@pytest.mark.parametrize("name", ["catalog_recommendations_exact"])
+@pytest.mark.parametrize("name", ["catalog_recommendations_exact", "shared_vector_top_k"])
 def test_whole_tables_are_not_shipped_as_seeds_and_as_candidates(spark, sample_root, capsys, name):
     getattr(jobs, name)(spark, sample_root).explain()
     plan = capsys.readouterr().out
